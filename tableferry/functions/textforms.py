@@ -34,7 +34,7 @@ def text_array(v: Column) -> tuple[Column, Column]:
               F.regexp_replace(F.substring(e, F.lit(2), F.length(e) - 2), r"\\(.)", "$1"))
         .otherwise(e),
     )
-    out = F.when(shaped, elems)
+    out = F.when(shaped & (inner == ""), F.array().cast("array<string>")).when(shaped, elems)
     return out, v.isNull() | shaped
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.checksum import ZERO_XOR, md5_xor
+from ..functions.checksum import ZERO_XOR, md5_xor, row_text
 from ..sources.snapshot import Relation, Snapshot
 from .catalog_frames import relation_frame
 
@@ -129,3 +129,85 @@ def segment_skew(spark: SparkSession, folder: str, shards: int = 8) -> DataFrame
     return agg.select(F.col("rel_id").cast("bigint"), rows.alias("rows"), F.col("max_n").cast("bigint").alias("max_rows"),
                       min_rows.alias("min_rows"), (F.col("max_n") / (F.col("rows") / F.lit(shards))).alias("skew"))
 
+
+
+def _leaf_rows(snap: Snapshot, side: str, leaves: dict, columns) -> DataFrame:
+    """Decoded rows of named leaves on one side, tagged with ``leaf_name``."""
+    from ..sources.snapshot import decode_records
+
+    ids = {r.rel_id: n for n, r in leaves.items()}
+    if not ids:
+        return None
+    names = snap.spark.createDataFrame(list(ids.items()), "rel_id bigint, leaf_name string")
+    rows = decode_records(snap.records(side, list(ids)), columns, keep=("rel_id",))
+    return rows.join(F.broadcast(names), "rel_id").drop("rel_id")
+
+
+def keyed_diff(src: DataFrame, dst: DataFrame, keys: list[str], value_cols: list[str]) -> DataFrame:
+    """Per key: ``missing`` (source only), ``extra`` (destination only) or ``changed``.
+
+    Each side is reduced to one sorted list of row digests per key, so repeated
+    keys compare as multisets; NULL values compare equal.
+    """
+    def digests(df):
+        d = F.md5(row_text(*[F.col(c) for c in value_cols]))
+        return df.groupBy(*keys).agg(F.array_sort(F.collect_list(d)).alias("h"))
+
+    j = digests(src).alias("s").join(digests(dst).alias("d"), keys, "full_outer")
+    kind = (F.when(F.col("d.h").isNull(), "missing").when(F.col("s.h").isNull(), "extra")
+            .when(F.col("s.h") != F.col("d.h"), "changed"))
+    return j.select(*keys, kind.alias("kind")).filter(F.col("kind").isNotNull())
+
+
+def diff_rows_keyed(spark: SparkSession, folder: str, table=("billing", "public", "usage"), key: str = "id") -> DataFrame:
+    """Rows missing from, extra in, or changed in the destination, by leaf and key."""
+    snap = Snapshot(spark, folder)
+    src_leaves, dst_leaves = leaf_pairs(snap, table)
+    root = snap.source.by_name(*table)
+    cols = snap.source.exported_columns(root.rel_id)
+    src = _leaf_rows(snap, "source", src_leaves, cols)
+    dst = _leaf_rows(snap, "dest", dst_leaves, cols)
+    out = keyed_diff(src, dst, ["leaf_name", key], [c.name for c in cols])
+    return out.select("leaf_name", F.col(key).cast("bigint").alias(key), "kind")
+
+
+def multiset_diff(src: DataFrame, dst: DataFrame, cols: list[str]) -> DataFrame:
+    """Values whose copy counts differ: ``side`` missing (more in source) or extra, with ``copies``."""
+    s = src.groupBy(*cols).agg(F.count(F.lit(1)).alias("s"))
+    d = dst.groupBy(*cols).agg(F.count(F.lit(1)).alias("d"))
+    cond = None
+    for c in cols:
+        e = s[c].eqNullSafe(d[c])
+        cond = e if cond is None else cond & e
+    j = s.join(d, cond, "full_outer").select(
+        *[F.coalesce(s[c], d[c]).alias(c) for c in cols],
+        F.coalesce("s", F.lit(0)).alias("s"), F.coalesce("d", F.lit(0)).alias("d"))
+    return j.filter(F.col("s") != F.col("d")).select(
+        *cols, F.when(F.col("s") > F.col("d"), "missing").otherwise("extra").alias("side"),
+        F.abs(F.col("s") - F.col("d")).cast("bigint").alias("copies"))
+
+
+def diff_rows_multiset(spark: SparkSession, folder: str,
+                       tables=(("billing", "public", "t_ints_a"), ("billing", "public", "t_empty"))) -> DataFrame:
+    """Keyless tables compared as multisets of rows, per table."""
+    from ..sources.snapshot import decode_records
+
+    snap = Snapshot(spark, folder)
+    src_parts, dst_parts = [], []
+    for t in tables:
+        s = snap.source.by_name(*t)
+        d = snap.dest.by_name(*t)
+        cols = snap.source.exported_columns(s.rel_id)
+        src_parts.append(decode_records(snap.records("source", [s.rel_id]), cols, keep=())
+                         .withColumn("table_name", F.lit(t[2])))
+        if d is not None:
+            dst_parts.append(decode_records(snap.records("dest", [d.rel_id]), cols, keep=())
+                             .withColumn("table_name", F.lit(t[2])))
+    src = src_parts[0]
+    for p in src_parts[1:]:
+        src = src.unionByName(p)
+    dst = dst_parts[0] if dst_parts else src.limit(0)
+    for p in dst_parts[1:]:
+        dst = dst.unionByName(p)
+    out = multiset_diff(src, dst, ["table_name", "i"])
+    return out.select("table_name", F.col("i").cast("int"), "side", "copies")
