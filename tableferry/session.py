@@ -51,3 +51,18 @@ def shared_root(spark: SparkSession) -> str:
 def job_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared root."""
     return f"{shared_root(spark)}/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def run_concurrently(fn, items, jobs: int = 4) -> list:
+    """Apply ``fn`` to each item from a small thread pool (one Spark job per item), keeping order.
+
+    Spark schedules jobs submitted from several threads side by side, so many
+    small per-table jobs overlap instead of queueing.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    items = list(items)
+    if not items:
+        return []
+    with ThreadPoolExecutor(max_workers=max(1, min(jobs, len(items)))) as pool:
+        return list(pool.map(fn, items))
