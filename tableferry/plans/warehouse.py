@@ -275,7 +275,23 @@ class Warehouse:
         return done
 
     def read(self, key, schema=None) -> DataFrame:
+        """A table's rows; without ``schema`` the recorded definition's is used when there is one."""
+        if schema is None:
+            schema = self.defined_schema(key)
         return self.read_path(self.data_path(key), schema=schema)
 
+    def defined_schema(self, key):
+        """The table's schema from its definition, partition columns (as strings) included."""
+        from pyspark.sql import types as T
+
+        d = self.definition(key)
+        if d is None:
+            return None
+        schema = T.StructType.fromJson(d["schema"])
+        for p in d.get("partition_by", []):
+            if p not in schema.fieldNames():
+                schema = schema.add(p, T.StringType())
+        return schema
+
     def files(self, key) -> list[str]:
         return self.fs.data_files(self.data_path(key))
