@@ -12,8 +12,6 @@ double for bucketing; the exact order inside a bucket uses the real columns).
 
 from __future__ import annotations
 
-from itertools import accumulate
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -46,11 +44,21 @@ def _bounds(df: DataFrame, key: Column, buckets: int) -> list[float]:
 
 
 def bucket_of(key: Column, bounds: list[float]) -> Column:
-    """Index of the bucket holding ``key``: the number of bounds strictly below it."""
+    """Index of the bucket holding ``key``: the number of bounds strictly below it.
+
+    Built as a balanced CASE tree over the sorted bounds, so a row costs
+    log2(len(bounds)) comparisons.  NULL keys fall in bucket 0.
+    """
+    def tree(lo: int, hi: int) -> Column:
+        # Buckets lo..hi remain; bound i separates bucket i from bucket i + 1.
+        if lo == hi:
+            return F.lit(lo)
+        mid = (lo + hi) // 2
+        return F.when(key > F.lit(bounds[mid]), tree(mid + 1, hi)).otherwise(tree(lo, mid))
+
     if not bounds:
         return F.lit(0)
-    arr = F.array(*[F.lit(b) for b in bounds])
-    return F.size(F.filter(arr, lambda b: b < key))
+    return F.coalesce(tree(0, len(bounds)), F.lit(0))
 
 
 def with_positions(df: DataFrame, order_cols: list[str], partition_cols: list[str] | None = None,

@@ -81,7 +81,6 @@ def matching(files: DataFrame, globs) -> DataFrame:
     return files.filter(cond)
 
 
-@pandas_udf("binary")
 def gunzip_when(flag: pd.Series, content: pd.Series) -> pd.Series:
     """Decompress gzip bytes where ``flag`` is true, one Arrow batch of files at a time.
 
@@ -94,7 +93,7 @@ def gunzip_when(flag: pd.Series, content: pd.Series) -> pd.Series:
 def decompressed(files: DataFrame) -> DataFrame:
     """Replace ``content`` of ``.gz`` files by its gzip-decompressed bytes."""
     gz = F.endswith(F.col("path"), F.lit(".gz"))
-    return files.withColumn("content", gunzip_when(gz, F.col("content")))
+    return files.withColumn("content", pandas_udf(gunzip_when, "binary")(gz, F.col("content")))
 
 
 def file_text(files: DataFrame, encoding: str = "UTF-8") -> DataFrame:
