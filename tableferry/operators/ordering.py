@@ -47,7 +47,8 @@ def bucket_of(key: Column, bounds: list[float]) -> Column:
     """Index of the bucket holding ``key``: the number of bounds strictly below it.
 
     Built as a balanced CASE tree over the sorted bounds, so a row costs
-    log2(len(bounds)) comparisons.  NULL keys fall in bucket 0.
+    log2(len(bounds)) comparisons.  NULL keys get a bucket of their own after
+    all others, so NULLs sort last (the database's default for ascending order).
     """
     def tree(lo: int, hi: int) -> Column:
         # Buckets lo..hi remain; bound i separates bucket i from bucket i + 1.
@@ -57,13 +58,13 @@ def bucket_of(key: Column, bounds: list[float]) -> Column:
         return F.when(key > F.lit(bounds[mid]), tree(mid + 1, hi)).otherwise(tree(lo, mid))
 
     if not bounds:
-        return F.lit(0)
-    return F.coalesce(tree(0, len(bounds)), F.lit(0))
+        return F.when(key.isNull(), F.lit(1)).otherwise(F.lit(0))
+    return F.when(key.isNull(), F.lit(len(bounds) + 1)).otherwise(tree(0, len(bounds)))
 
 
 def with_positions(df: DataFrame, order_cols: list[str], partition_cols: list[str] | None = None,
                    weight_col: str | None = None, out: str = "pos", buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Add ``out``: the 1-based position of each row in ``order_cols`` order.
+    """Add ``out``: the 1-based position of each row in ``order_cols`` order (ascending, NULLs last).
 
     With ``partition_cols`` positions restart per partition key.  With
     ``weight_col`` each row stands for that many equal rows and ``out`` is the
@@ -81,7 +82,7 @@ def with_positions(df: DataFrame, order_cols: list[str], partition_cols: list[st
     # Prefix offsets per partition key: one row per (partition key, bucket).
     ow = Window.partitionBy(*partition_cols).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_n").over(ow), F.lit(0))).drop("_n")
-    inner = Window.partitionBy(*partition_cols, "_bucket").orderBy(*order_cols)
+    inner = Window.partitionBy(*partition_cols, "_bucket").orderBy(*[F.col(c).asc_nulls_last() for c in order_cols])
     if weight_col:
         local = F.sum(w).over(inner.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     else:

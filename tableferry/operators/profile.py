@@ -67,8 +67,10 @@ def column_stats(rows: DataFrame, names: list[str], exact: bool = True, rsd: flo
             F.count_if(F.col("value").isNull()).alias("nulls"),
             F.approx_count_distinct("value", rsd).alias("d"),
             F.sum(F.octet_length("value")).alias("bytes"))
-    rows_c, d = F.col("rows"), F.col("d").cast("double")
+    rows_c = F.col("rows")
     non_null = rows_c - F.col("nulls")
+    # An estimate can overshoot; there are never more distinct values than non-null rows.
+    d = F.least(F.col("d"), non_null).cast("double")
     return agg.select(
         "att_name",
         (F.col("nulls") / rows_c).cast("double").alias("null_frac"),

@@ -264,9 +264,11 @@ class Snapshot:
         """Records of a cluster, one per distinct (rel_id, seg_id, line_no).
 
         Retried export blocks repeat lines exactly, so rows equal in the key are
-        copies; the dedup is a map-side-combined aggregation on a near-unique key.
+        whole-row copies and ``distinct()`` keeps one of each: a hash aggregate
+        with map-side combining (a key-only dedup would need ``first(rec)``,
+        which Spark can only run as a sort aggregate).
         """
-        return self.raw_records(side, rel_ids).dropDuplicates(RECORD_KEY)
+        return self.raw_records(side, rel_ids).select(*RECORD_KEY, "rec").distinct()
 
     def has_rows(self, side: str, rel_ids) -> bool:
         """Cheap emptiness probe on the raw stream (a copy exists iff a row exists)."""

@@ -98,3 +98,9 @@ def test_sequence_cycle_wraps(spark):
            "last_value": 7, "is_called": True}
     df = spark.range(1, 5).select(sequence_values(F.col("id"), seq).alias("v"))
     assert [r["v"] for r in df.collect()] == [10, 3, 6, 9]
+
+
+def test_positions_put_nulls_last(spark):
+    df = spark.createDataFrame([(1, None), (2, 5), (3, None), (4, 1)], "id long, v long")
+    got = {r["id"]: r["pos"] for r in with_positions(df, ["v", "id"], buckets=2).collect()}
+    assert got == {4: 1, 2: 2, 1: 3, 3: 4}
