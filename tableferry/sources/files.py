@@ -21,7 +21,6 @@ Formats:
 from __future__ import annotations
 
 import fnmatch
-import gzip
 import re
 
 import pandas as pd
@@ -81,19 +80,29 @@ def matching(files: DataFrame, globs) -> DataFrame:
     return files.filter(cond)
 
 
-def gunzip_when(flag: pd.Series, content: pd.Series) -> pd.Series:
-    """Decompress gzip bytes where ``flag`` is true, one Arrow batch of files at a time.
+def gunzip_udf():
+    """A pandas UDF that gzip-decompresses ``content`` where ``flag`` is true.
 
-    (Spark evaluates a Python UDF for every row before a surrounding CASE, so
-    the choice is made inside.)
+    It runs one Arrow batch of files at a time.  Spark evaluates a Python UDF
+    for every row before a surrounding CASE, so the choice is made inside.  The
+    function is built here (not at module level) so it is shipped to the
+    workers by value and needs only pandas and gzip there.
     """
-    return pd.Series([gzip.decompress(b) if f and b is not None else b for f, b in zip(flag, content)])
+    series = pd.Series
+
+    def gunzip_when(flag, content):
+        import gzip as gz
+
+        return series([gz.decompress(b) if f and b is not None else b for f, b in zip(flag, content)])
+
+    gunzip_when.__annotations__ = {"flag": series, "content": series, "return": series}
+    return pandas_udf(gunzip_when, "binary")
 
 
 def decompressed(files: DataFrame) -> DataFrame:
     """Replace ``content`` of ``.gz`` files by its gzip-decompressed bytes."""
     gz = F.endswith(F.col("path"), F.lit(".gz"))
-    return files.withColumn("content", pandas_udf(gunzip_when, "binary")(gz, F.col("content")))
+    return files.withColumn("content", gunzip_udf()(gz, F.col("content")))
 
 
 def file_text(files: DataFrame, encoding: str = "UTF-8") -> DataFrame:
