@@ -35,7 +35,10 @@ from .warehouse import Warehouse
 Key = tuple[str, str, str]
 LEDGER_COLUMNS = ("src_db string, src_schema string, src_name string, dst_db string, dst_schema string, "
                   "dst_name string, status string, reason string, rows_sent bigint, rows_loaded bigint")
-COPY_JOBS = 4
+COPY_JOBS = 8
+# Above this stream size, copying many tables first writes the deduplicated
+# records once, partitioned by table, instead of rescanning the stream per table.
+MATERIALIZE_MIN_BYTES = 256 * 1024 * 1024
 
 
 @dataclass
@@ -85,16 +88,32 @@ class CopyRun:
         self.jobs = jobs
         self.started_at = datetime.now(timezone.utc).replace(tzinfo=None)
         self.wh.recover()
+        self.store = None
 
     # ---- counting -------------------------------------------------------
-    def source_counts(self, rels: list[Relation]) -> dict[int, int]:
-        """Rows per source table, for all tables in one aggregation."""
+    def prepare(self, rels: list[Relation]) -> dict[int, int]:
+        """Count every source table's rows in one job; return rows per table.
+
+        When the stream is large and several tables are copied, the
+        deduplicated records are first written partitioned by ``rel_id`` under
+        the run's folder, so each table's copy reads only its own partition;
+        for a small stream, rescanning it per table is cheaper than that write.
+        """
         ids = sorted({r.rel_id for r in rels})
         if not ids:
             return {}
+        if len(ids) > 2 and self.snap.stream_bytes("source") >= MATERIALIZE_MIN_BYTES:
+            folder = f"{self.wh.root}/runs/{self.run_id}-{uuid.uuid4().hex[:8]}"
+            self.store = self.snap.materialize("source", ids, folder)
+            return self.store.counts()
         rows = self.snap.records("source", ids).groupBy("rel_id").count().collect()
         return {r["rel_id"]: r["count"] for r in rows}
 
+    def source_records(self, rel_id: int) -> DataFrame:
+        if self.store is not None:
+            return self.store.table(rel_id)
+        return self.snap.records("source", [rel_id])
+
     # ---- one table ------------------------------------------------------
     def target_columns(self, task: CopyTask) -> list[Attribute] | None:
         return self.dest.columns(task.dst)
@@ -143,7 +162,7 @@ class CopyRun:
         return Outcome(task, "succeeded", None, rows_sent, read_back)
 
     def stage_conformed(self, task: CopyTask, target: list[Attribute]):
-        decoded = decode_records(self.snap.records("source", [task.src.rel_id]), target, keep=(), with_fits=True)
+        decoded = decode_records(self.source_records(task.src.rel_id), target, keep=(), with_fits=True)
         staged = self.wh.stage(self.run_id, task.dst, decoded,
                                extra_metrics=[F.count_if(~F.col("_fits")).alias("bad")],
                                columns=[F.col(f"`{c.name}`") for c in target])
@@ -151,7 +170,7 @@ class CopyRun:
 
     # ---- many tables ----------------------------------------------------
     def run(self, tasks: list[CopyTask]) -> list[Outcome]:
-        counts = self.source_counts([t.src for t in tasks])
+        counts = self.prepare([t.src for t in tasks])
         # Largest first, so the long copies start early.
         order = sorted(tasks, key=lambda t: -counts.get(t.src.rel_id, 0))
         with ThreadPoolExecutor(max_workers=max(1, self.jobs)) as pool:

@@ -270,6 +270,26 @@ class Snapshot:
         """
         return self.raw_records(side, rel_ids).select(*RECORD_KEY, "rec").distinct()
 
+    def materialize(self, side: str, rel_ids, folder: str) -> "RecordStore":
+        """Deduplicate the records of ``rel_ids`` once and write them partitioned by ``rel_id``.
+
+        Jobs that handle many tables one by one then read each table's own
+        partition folder (partition pruning) instead of rescanning and
+        deduplicating the whole stream per table.  The written table also cuts
+        the lineage, so a retried task rereads it rather than the source.
+        """
+        path = f"{folder.rstrip('/')}/{side}_records"
+        self.records(side, rel_ids).write.partitionBy("rel_id").parquet(path)
+        return RecordStore(self.spark, path)
+
+    def stream_bytes(self, side: str = "source") -> int:
+        """Stored size of a record stream (file-system metadata only)."""
+        name = "src_records" if side == "source" else "dst_records"
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(f"{self.folder}/{name}.parquet")
+        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return int(fs.getContentSummary(path).getLength())
+
     def has_rows(self, side: str, rel_ids) -> bool:
         """Cheap emptiness probe on the raw stream (a copy exists iff a row exists)."""
         return not self.raw_records(side, rel_ids).isEmpty()
@@ -280,6 +300,26 @@ class Snapshot:
         return decode_records(self.records(side, rel_ids), columns, keep=keep, with_fits=with_fits)
 
 
+class RecordStore:
+    """Deduplicated records written partitioned by ``rel_id`` (see :meth:`Snapshot.materialize`)."""
+
+    SCHEMA = "seg_id int, line_no bigint, rec string, rel_id bigint"
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+
+    def all(self) -> DataFrame:
+        return self.spark.read.schema(self.SCHEMA).parquet(self.path)
+
+    def table(self, rel_ids) -> DataFrame:
+        ids = [int(rel_ids)] if isinstance(rel_ids, int) else [int(x) for x in rel_ids]
+        return self.all().filter(F.col("rel_id").isin(ids))
+
+    def counts(self) -> dict[int, int]:
+        return {r["rel_id"]: r["count"] for r in self.all().groupBy("rel_id").count().collect()}
+
+
 def decode_records(records: DataFrame, columns: list[Attribute], keep=("rel_id", "seg_id", "line_no"),
                    with_fits: bool = False, text: bool = False) -> DataFrame:
     """Split export records and convert field ``i`` to column ``i``'s type.
