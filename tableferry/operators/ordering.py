@@ -99,7 +99,9 @@ def values_at_positions(values: DataFrame, col: str, positions: DataFrame, bucke
     Equal values are first collapsed into ``(value, count)``, so a value held by
     a third of the rows is one row, and positions are cumulative counts.
     """
-    counts = values.groupBy(col).agg(F.count(F.lit(1)).alias("_c"))
+    from ..session import cut
+
+    counts = cut(values.groupBy(col).agg(F.count(F.lit(1)).alias("_c")))
     ranked = with_positions(counts, [col], weight_col="_c", out="_cum", buckets=buckets)
     cond = (F.col("p") <= F.col("_cum")) & (F.col("p") > F.col("_cum") - F.col("_c"))
     return positions.join(ranked, cond, "inner").select("k", "p", col)

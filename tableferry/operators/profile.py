@@ -15,6 +15,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..session import cut
 from ..sources.snapshot import Attribute, Snapshot
 from .catalog_frames import relation_frame
 from .ordering import values_at_positions, with_positions
@@ -117,7 +118,7 @@ def most_common_values(spark: SparkSession, folder: str, table=SUBSCRIBERS, k: i
 def histogram_bounds(values: DataFrame, col: str, n: int) -> DataFrame:
     """Exact equal-depth bounds: bound k is the value at position max(1, ceil(k*N/n))."""
     spark = values.sparkSession
-    non_null = values.select(col).filter(F.col(col).isNotNull())
+    non_null = cut(values.select(col).filter(F.col(col).isNotNull()))
     total = non_null.count()
     if total == 0:
         return spark.createDataFrame([], f"k int, bound {dict(values.dtypes)[col]}")
@@ -162,7 +163,7 @@ def order_correlation(spark: SparkSession, folder: str,
     rows = snap.decoded("source", [rel.rel_id], cols, keep=("seg_id", "line_no"))
     parts = []
     for name in columns:
-        base = rows.select("seg_id", "line_no", F.col(name).alias("v")).filter(F.col("v").isNotNull())
+        base = cut(rows.select("seg_id", "line_no", F.col(name).alias("v")).filter(F.col("v").isNotNull()))
         ranked = with_positions(base, ["line_no"], ["seg_id"], out="storage_rank")
         ranked = with_positions(ranked, ["v", "line_no"], ["seg_id"], out="value_rank")
         parts.append(ranked.groupBy("seg_id").agg(

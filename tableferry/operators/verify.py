@@ -211,3 +211,19 @@ def diff_rows_multiset(spark: SparkSession, folder: str,
         dst = dst.unionByName(p)
     out = multiset_diff(src, dst, ["table_name", "i"])
     return out.select("table_name", F.col("i").cast("int"), "side", "copies")
+
+
+def stale_destination_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Destination tables that still hold rows while their source table is empty.
+
+    A truncate copy skips an empty source before truncating, so such rows
+    survive every run; this lists them with their row counts.
+    """
+    snap = Snapshot(spark, folder)
+    pairs = [(s, d) for s, d in _matched_pairs(snap) if d is not None]
+    pf = _pair_frame(spark, pairs)
+    src = snap.records("source", [s.rel_id for s, _ in pairs]).groupBy("rel_id").agg(F.count(F.lit(1)).alias("n"))
+    dst = snap.records("dest", [d.rel_id for _, d in pairs]).groupBy("rel_id").agg(F.count(F.lit(1)).alias("n"))
+    out = (pf.join(src.toDF("src_id", "src_n"), "src_id", "left").join(dst.toDF("dst_id", "dst_n"), "dst_id", "left"))
+    return out.filter(F.col("src_n").isNull() & (F.col("dst_n") > 0)).select(
+        "src_db", "src_schema", "src_name", F.col("dst_n").cast("bigint").alias("dst_rows"))

@@ -463,3 +463,41 @@ def retry_failed_until_done(spark: SparkSession, folder: str, attempts: int = 3,
              tries[rid], final[rid]) for rid in sorted(tries)]
     return spark.createDataFrame(rows, "src_db string, src_schema string, src_name string, attempts int, "
                                        "final_status string")
+
+
+def value_checksum(df: DataFrame) -> tuple[int, str]:
+    """Rows and md5_xor over an unambiguous text of each row's typed values."""
+    from ..functions.checksum import md5_xor, row_text
+
+    r = df.agg(F.count(F.lit(1)).alias("n"), md5_xor(row_text(*[F.col(f"`{c}`") for c in df.columns])).alias("x")).first()
+    return r["n"], r["x"]
+
+
+def verify_published_copy(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Copy every user table, then check the published rows value by value against the source.
+
+    For each copied table the source records decoded into the destination's
+    types and the rows read back from the published table are reduced to a
+    row count and an order-independent checksum of typed values; ``intact``
+    holds when both agree.  Skipped and failed tables are reported as such.
+    """
+    from .. import session
+
+    snap = Snapshot(spark, folder)
+    wh = open_warehouse(spark, "verify_published_copy", root)
+    run = CopyRun(spark, snap, wh)
+    outcomes = run.run(same_name_tasks(snap.source.user_tables()))
+
+    def check(o: Outcome):
+        if o.status != "succeeded":
+            return (*o.row()[:3], o.status, None, None, None, None, None)
+        cols = [c for c in run.dest.columns(o.task.dst) if not c.generated_expr]
+        src = decode_records(snap.records("source", [o.task.src.rel_id]), cols, keep=())
+        dst = run.dest.rows(o.task.dst).select(*[f"`{c.name}`" for c in cols])
+        (sn, sx), (dn, dx) = value_checksum(src), value_checksum(dst)
+        return (*o.row()[:3], o.status, sn, dn, sx, dx, sn == dn and sx == dx)
+
+    rows = session.run_concurrently(check, outcomes, jobs=COPY_JOBS)
+    return spark.createDataFrame(rows, "src_db string, src_schema string, src_name string, status string, "
+                                       "src_rows bigint, published_rows bigint, src_checksum string, "
+                                       "published_checksum string, intact boolean")

@@ -66,3 +66,14 @@ def run_concurrently(fn, items, jobs: int = 4) -> list:
         return []
     with ThreadPoolExecutor(max_workers=max(1, min(jobs, len(items)))) as pool:
         return list(pool.map(fn, items))
+
+
+def cut(df):
+    """Write ``df`` to the shared checkpoint folder and continue from there.
+
+    Used where several actions read the same reduced data: they then read the
+    checkpoint instead of rescanning and reshuffling the source, and lost
+    executors recompute nothing upstream of it.
+    """
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)

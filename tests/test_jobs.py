@@ -176,3 +176,13 @@ def test_profile_database_matches_duckdb(spark, sf001):
     for (rid, _), (rows, nulls) in got.items():
         assert rows == n.get(rid, 0)
         assert 0 <= nulls <= rows
+
+
+def test_stale_rows_and_published_copy_verify(spark, sf001, scratch):
+    from tableferry.operators import verify
+
+    stale = {r["src_name"]: r["dst_rows"] for r in verify.stale_destination_rows(spark, sf001).collect()}
+    assert stale.get("t_empty", 0) > 0
+    rows = copy.verify_published_copy(spark, sf001, root=scratch).collect()
+    assert all(r["intact"] for r in rows if r["status"] == "succeeded")
+    assert any(r["status"] == "succeeded" for r in rows)
