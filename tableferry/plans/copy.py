@@ -162,7 +162,7 @@ class CopyRun:
         return Outcome(task, "succeeded", None, rows_sent, read_back)
 
     def stage_conformed(self, task: CopyTask, target: list[Attribute]):
-        decoded = decode_records(self.source_records(task.src.rel_id), target, keep=(), with_fits=True)
+        decoded = decode_records(self.source_records(task.src.rel_id), target, keep=(), with_fits=True, barrier=False)
         staged = self.wh.stage(self.run_id, task.dst, decoded,
                                extra_metrics=[F.count_if(~F.col("_fits")).alias("bad")],
                                columns=[F.col(f"`{c.name}`") for c in target])

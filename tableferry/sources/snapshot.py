@@ -282,6 +282,21 @@ class Snapshot:
         self.records(side, rel_ids).write.partitionBy("rel_id").parquet(path)
         return RecordStore(self.spark, path)
 
+    def records_source(self, side: str, rel_ids, folder: str | None = None, min_bytes: int = 256 * 1024 * 1024):
+        """A function ``ids -> records`` for jobs that read many tables separately.
+
+        For a large stream the records are deduplicated once into per-table
+        partitions (:meth:`materialize`) and each call reads only its tables'
+        partitions; for a small stream each call reads the stream directly.
+        """
+        ids = sorted({int(x) for x in rel_ids})
+        if len(ids) > 2 and self.stream_bytes(side) >= min_bytes:
+            from ..session import job_folder
+
+            store = self.materialize(side, ids, folder or job_folder(self.spark, "records"))
+            return store.table
+        return lambda wanted: self.records(side, [int(x) for x in wanted])
+
     def stream_bytes(self, side: str = "source") -> int:
         """Stored size of a record stream (file-system metadata only)."""
         name = "src_records" if side == "source" else "dst_records"
@@ -321,18 +336,24 @@ class RecordStore:
 
 
 def decode_records(records: DataFrame, columns: list[Attribute], keep=("rel_id", "seg_id", "line_no"),
-                   with_fits: bool = False, text: bool = False) -> DataFrame:
+                   with_fits: bool = False, text: bool = False, barrier: bool = True) -> DataFrame:
     """Split export records and convert field ``i`` to column ``i``'s type.
 
     ``text=True`` keeps the field texts as strings instead of converting them.
+    ``barrier`` parses inside a generator so that later filters on decoded
+    values are not pushed below the parse (which would parse once per field
+    the filter mentions); jobs that never filter decoded rows can turn it off.
     ``with_fits`` adds ``_nfields`` (field count), ``_fits`` (all fields convert
     and the count matches) and ``_bad`` (names of failing columns).
     """
     n = len(columns)
-    parsed = records.select(*[F.col(k) for k in keep if k in records.columns],
-                            split_fields(F.col("rec"), n).alias("_f"),
-                            field_count(F.col("rec")).alias("_nfields"),
-                            quotes_balanced(F.col("rec")).alias("_balanced"))
+    # The parse runs inside a generator: filters on decoded values cannot be
+    # pushed below it, so each record is parsed once, not once per field a
+    # filter mentions.
+    kept = [F.col(k) for k in keep if k in records.columns]
+    parts = [split_fields(F.col("rec"), n).alias("_f"), field_count(F.col("rec")).alias("_nfields"),
+             quotes_balanced(F.col("rec")).alias("_balanced")]
+    parsed = records.select(*kept, F.inline(F.array(F.struct(*parts)))) if barrier else records.select(*kept, *parts)
     outs: list[Column] = []
     fit_flags: list[tuple[str, Column]] = []
     for i, a in enumerate(columns, start=1):
