@@ -107,11 +107,14 @@ def most_common_values(spark: SparkSession, folder: str, table=SUBSCRIBERS, k: i
     all_cols = snap.source.exported_columns(snap.source.by_name(*table).rel_id)
     rows = table_rows(snap, table, text=True, keep=(), columns=all_cols)
     pairs = unpivot_text(rows.select(*[c.name for c in cols]), [c.name for c in cols])
-    total = rows.select(F.count(F.lit(1)).alias("total"))
-    counts = pairs.filter(F.col("value").isNotNull()).groupBy("att_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    # Every row yields one pair per column (NULLs included), so a column's
+    # counts add up to the table's row count: one row per column, joined back.
+    counts = pairs.groupBy("att_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    totals = counts.groupBy("att_name").agg(F.sum("n").alias("total"))
     w = Window.partitionBy("att_name").orderBy(F.col("n").desc(), F.col("value").asc())
-    top = counts.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
-    return top.crossJoin(F.broadcast(total)).select(
+    top = counts.filter(F.col("value").isNotNull()).withColumn("rank", F.row_number().over(w)) \
+        .filter(F.col("rank") <= k)
+    return top.join(F.broadcast(totals), "att_name").select(
         "att_name", F.col("rank").cast("int"), "value", (F.col("n") / F.col("total")).cast("double").alias("freq"))
 
 
@@ -197,19 +200,20 @@ def dependency_stats(spark: SparkSession, folder: str, table=USAGE,
     gid = ", ".join(f"grouping(`{c}`) AS g_{c}" for c in cols)
     combos = spark.sql(f"SELECT {', '.join('`' + c + '`' for c in cols)}, count(1) AS n, {gid} "
                        f"FROM _dep_rows GROUP BY GROUPING SETS ({sets})")
-    total = rows.count()
     outs = []
     for a, b in pairs:
         sel = combos.filter((F.col(f"g_{a}") == 0) & (F.col(f"g_{b}") == 0)).select(
             F.col(a).alias("a"), F.col(b).alias("b"), "n")
-        n_ab = sel.agg(F.count(F.lit(1)).alias("n_ab"))
         for x, y, name_x, name_y in (("a", "b", a, b), ("b", "a", b, a)):
+            # Per value of x: how many combinations and rows it has.  Summed,
+            # these give the pair's distinct combinations and the table's rows.
             per_x = sel.groupBy(x).agg(F.count(F.lit(1)).alias("groups"), F.sum("n").alias("rows"))
-            deg = per_x.agg(F.coalesce(F.sum(F.when(F.col("groups") == 1, F.col("rows"))), F.lit(0)).alias("single"))
-            outs.append(n_ab.crossJoin(deg).select(
+            deg = per_x.agg(F.coalesce(F.sum("groups"), F.lit(0)).alias("n_ab"), F.sum("rows").alias("total"),
+                            F.coalesce(F.sum(F.when(F.col("groups") == 1, F.col("rows"))), F.lit(0)).alias("single"))
+            outs.append(deg.select(
                 F.lit(name_x).alias("att_a"), F.lit(name_y).alias("att_b"),
                 F.col("n_ab").cast("bigint").alias("n_distinct_ab"),
-                (F.col("single") / F.lit(total) if total else F.lit(None)).cast("double").alias("degree")))
+                (F.col("single") / F.col("total")).cast("double").alias("degree")))
     out = outs[0]
     for o in outs[1:]:
         out = out.unionByName(o)
