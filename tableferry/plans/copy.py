@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import session
+from ..functions.checksum import ZERO_XOR, md5_xor, row_text
 from ..sources.snapshot import Attribute, Relation, Snapshot, decode_records
 from .destination import Destination, spark_schema
 from .warehouse import Warehouse
@@ -465,12 +466,10 @@ def retry_failed_until_done(spark: SparkSession, folder: str, attempts: int = 3,
                                        "final_status string")
 
 
-def value_checksum(df: DataFrame) -> tuple[int, str]:
-    """Rows and md5_xor over an unambiguous text of each row's typed values."""
-    from ..functions.checksum import md5_xor, row_text
-
-    r = df.agg(F.count(F.lit(1)).alias("n"), md5_xor(row_text(*[F.col(f"`{c}`") for c in df.columns])).alias("x")).first()
-    return r["n"], r["x"]
+def row_checksums(df: DataFrame, columns: list[str], by: str) -> DataFrame:
+    """Per ``by`` value: rows and md5_xor over an unambiguous text of each row's typed values."""
+    return df.groupBy(by).agg(F.count(F.lit(1)).alias("n"),
+                              md5_xor(row_text(*[F.col(f"`{c}`") for c in columns])).alias("x"))
 
 
 def verify_published_copy(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
@@ -480,24 +479,46 @@ def verify_published_copy(spark: SparkSession, folder: str, root: str | None = N
     types and the rows read back from the published table are reduced to a
     row count and an order-independent checksum of typed values; ``intact``
     holds when both agree.  Skipped and failed tables are reported as such.
+
+    The check is one lazy plan: source tables with the same destination
+    columns are decoded together and grouped by table (one scan and one
+    aggregate per column signature, not per table), and the published tables'
+    checksums are unioned, so the checks of all tables run as a single job.
     """
-    from .. import session
+    from functools import reduce
 
     snap = Snapshot(spark, folder)
     wh = open_warehouse(spark, "verify_published_copy", root)
     run = CopyRun(spark, snap, wh)
     outcomes = run.run(same_name_tasks(snap.source.user_tables()))
-
-    def check(o: Outcome):
-        if o.status != "succeeded":
-            return (*o.row()[:3], o.status, None, None, None, None, None)
-        cols = [c for c in run.dest.columns(o.task.dst) if not c.generated_expr]
-        src = decode_records(snap.records("source", [o.task.src.rel_id]), cols, keep=())
-        dst = run.dest.rows(o.task.dst).select(*[f"`{c.name}`" for c in cols])
-        (sn, sx), (dn, dx) = value_checksum(src), value_checksum(dst)
-        return (*o.row()[:3], o.status, sn, dn, sx, dx, sn == dn and sx == dx)
-
-    rows = session.run_concurrently(check, outcomes, jobs=COPY_JOBS)
-    return spark.createDataFrame(rows, "src_db string, src_schema string, src_name string, status string, "
-                                       "src_rows bigint, published_rows bigint, src_checksum string, "
-                                       "published_checksum string, intact boolean")
+    done = [o for o in outcomes if o.status == "succeeded"]
+    cols_of = {o.task.src.rel_id: [c for c in run.dest.columns(o.task.dst) if not c.generated_expr] for o in done}
+    by_signature: dict[tuple, list[int]] = {}
+    for rid, cols in cols_of.items():
+        by_signature.setdefault(tuple((c.name, c.type_text) for c in cols), []).append(rid)
+    src_parts = []
+    for ids in by_signature.values():
+        cols = cols_of[ids[0]]
+        records = snap.records("source", ids).withColumnRenamed("rel_id", "_rel")
+        decoded = decode_records(records, cols, keep=("_rel",))
+        src_parts.append(row_checksums(decoded, [c.name for c in cols], "_rel"))
+    dst_parts = []
+    for o in done:
+        names = [c.name for c in cols_of[o.task.src.rel_id]]
+        rows = run.dest.rows(o.task.dst).select(*[f"`{c}`" for c in names]) \
+            .withColumn("_rel", F.lit(o.task.src.rel_id).cast("bigint"))
+        dst_parts.append(row_checksums(rows, names, "_rel"))
+    empty = spark.createDataFrame([], "_rel bigint, n bigint, x string")
+    src = reduce(DataFrame.unionByName, src_parts, empty).toDF("_rel", "src_rows", "src_checksum")
+    dst = reduce(DataFrame.unionByName, dst_parts, empty).toDF("_rel", "published_rows", "published_checksum")
+    report = spark.createDataFrame([(o.task.src.rel_id, *o.row()[:3], o.status) for o in outcomes],
+                                   "_rel bigint, src_db string, src_schema string, src_name string, status string")
+    out = report.join(src, "_rel", "left").join(dst, "_rel", "left")
+    ok = F.col("status") == "succeeded"
+    # A side without rows has no group: zero rows, the checksum of no rows.
+    counts = [F.when(ok, F.coalesce(c, F.lit(0)).cast("bigint")) for c in (F.col("src_rows"), F.col("published_rows"))]
+    sums = [F.when(ok, F.coalesce(c, F.lit(ZERO_XOR))) for c in (F.col("src_checksum"), F.col("published_checksum"))]
+    return out.select("src_db", "src_schema", "src_name", "status",
+                      counts[0].alias("src_rows"), counts[1].alias("published_rows"),
+                      sums[0].alias("src_checksum"), sums[1].alias("published_checksum"),
+                      F.when(ok, (counts[0] == counts[1]) & (sums[0] == sums[1])).alias("intact"))
