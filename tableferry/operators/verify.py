@@ -146,17 +146,28 @@ def _leaf_rows(snap: Snapshot, side: str, leaves: dict, columns) -> DataFrame:
 def keyed_diff(src: DataFrame, dst: DataFrame, keys: list[str], value_cols: list[str]) -> DataFrame:
     """Per key: ``missing`` (source only), ``extra`` (destination only) or ``changed``.
 
-    Each side is reduced to one sorted list of row digests per key, so repeated
-    keys compare as multisets; NULL values compare equal.
+    Each side is reduced to ``(key, row digest) -> copies``; the two are
+    full-outer-joined on key and digest (NULL keys match NULL keys) and folded
+    per key: repeated keys compare as multisets and NULL values compare equal.
+    A key held by many rows becomes many small groups with map-side combining,
+    never one collected list.
     """
-    def digests(df):
+    def copies(df, name):
         d = F.md5(row_text(*[F.col(c) for c in value_cols]))
-        return df.groupBy(*keys).agg(F.array_sort(F.collect_list(d)).alias("h"))
+        return df.groupBy(*keys, d.alias("_h")).agg(F.count(F.lit(1)).alias(name))
 
-    j = digests(src).alias("s").join(digests(dst).alias("d"), keys, "full_outer")
-    kind = (F.when(F.col("d.h").isNull(), "missing").when(F.col("s.h").isNull(), "extra")
-            .when(F.col("s.h") != F.col("d.h"), "changed"))
-    return j.select(*keys, kind.alias("kind")).filter(F.col("kind").isNotNull())
+    s, d = copies(src, "_s").alias("s"), copies(dst, "_d").alias("d")
+    cond = F.col("s._h") == F.col("d._h")
+    for k in keys:
+        cond = cond & F.col(f"s.{k}").eqNullSafe(F.col(f"d.{k}"))
+    j = s.join(d, cond, "full_outer").select(
+        *[F.coalesce(F.col(f"s.{k}"), F.col(f"d.{k}")).alias(k) for k in keys],
+        F.coalesce("_s", F.lit(0)).alias("_s"), F.coalesce("_d", F.lit(0)).alias("_d"))
+    per_key = j.groupBy(*keys).agg(F.sum("_s").alias("s"), F.sum("_d").alias("d"),
+                                   F.max((F.col("_s") != F.col("_d")).cast("int")).alias("differs"))
+    kind = (F.when(F.col("d") == 0, "missing").when(F.col("s") == 0, "extra")
+            .when(F.col("differs") == 1, "changed"))
+    return per_key.select(*keys, kind.alias("kind")).filter(F.col("kind").isNotNull())
 
 
 def diff_rows_keyed(spark: SparkSession, folder: str, table=("billing", "public", "usage"), key: str = "id") -> DataFrame:

@@ -93,6 +93,33 @@ def test_keyed_diff(spark):
     assert got == [(2, "changed"), (4, "extra")]
 
 
+def test_keyed_diff_repeated_keys_bruteforce(spark):
+    from collections import Counter
+
+    rnd = random.Random(11)
+    # A third of the rows share key 7; some keys are NULL; rows repeat.
+    def side(n):
+        rows = [(rnd.choice([None, 1, 2, 3, 4, 5, 6]), rnd.choice(["a", "b", None])) for _ in range(n)]
+        return rows + [(7, rnd.choice(["x", "y"])) for _ in range(n // 2)]
+
+    src, dst = side(200), side(200)
+    dst += [(8, "only in dst")]
+    want = {}
+    for k in {r[0] for r in src} | {r[0] for r in dst}:
+        s = Counter(v for key, v in src if key == k)
+        d = Counter(v for key, v in dst if key == k)
+        if not d:
+            want[k] = "missing"
+        elif not s:
+            want[k] = "extra"
+        elif s != d:
+            want[k] = "changed"
+    schema = "id int, v string"
+    got = {r["id"]: r["kind"] for r in keyed_diff(spark.createDataFrame(src, schema),
+                                                  spark.createDataFrame(dst, schema), ["id"], ["v"]).collect()}
+    assert got == want
+
+
 def test_sequence_cycle_wraps(spark):
     seq = {"start_value": 1, "increment_by": 3, "min_value": 1, "max_value": 10, "cycle": True,
            "last_value": 7, "is_called": True}
