@@ -254,16 +254,18 @@ def compact_small_tables(spark: SparkSession, folder: str, db: str = "billing",
     """Write small tables as one file (one stream), larger ones in parallel; files and rows read back."""
     snap = Snapshot(spark, folder)
     wh = _warehouse(spark, "compact_small_tables", root)
+    tables = _billing_tables_with_rows(snap, db)
+    source = snap.records_source("source", [t.rel_id for t, _ in tables])
 
     def one(item):
         t, _ = item
-        rows = decode_records(snap.records("source", [t.rel_id]), snap.source.exported_columns(t.rel_id), keep=())
+        rows = decode_records(source([t.rel_id]), snap.source.exported_columns(t.rel_id), keep=())
         single = is_small(t.est_rows, threshold)
         staged = wh.stage(1, t.full_name, rows, coalesce=1 if single else None)
         wh.publish(1, staged)
         return (t.schema, t.name, t.est_rows, single, len(wh.files(t.full_name)), wh.read(t.full_name).count())
 
-    out = session.run_concurrently(one, _billing_tables_with_rows(snap, db))
+    out = session.run_concurrently(one, tables)
     return spark.createDataFrame(out, "src_schema string, src_name string, est_rows bigint, single_stream boolean, "
                                       "files int, rows bigint")
 
@@ -283,15 +285,17 @@ def export_compressed(spark: SparkSession, folder: str, db: str = "billing",
     """Export tables compressed: snappy at or below the single-stream threshold, zstd above."""
     snap = Snapshot(spark, folder)
     wh = _warehouse(spark, "export_compressed", root)
+    tables = _billing_tables_with_rows(snap, db)
+    source = snap.records_source("source", [t.rel_id for t, _ in tables])
 
     def one(item):
         t, _ = item
-        rows = decode_records(snap.records("source", [t.rel_id]), snap.source.exported_columns(t.rel_id), keep=())
+        rows = decode_records(source([t.rel_id]), snap.source.exported_columns(t.rel_id), keep=())
         codec = "snappy" if is_small(t.est_rows, threshold) else "zstd"
         wh.publish(1, wh.stage(1, t.full_name, rows, compression=codec))
         return (t.schema, t.name, codec_of_files(wh.files(t.full_name)), wh.read(t.full_name).count())
 
-    out = session.run_concurrently(one, _billing_tables_with_rows(snap, db))
+    out = session.run_concurrently(one, tables)
     return spark.createDataFrame(out, "src_schema string, src_name string, codec string, rows bigint")
 
 
@@ -302,15 +306,17 @@ def convert_storage_codec(spark: SparkSession, folder: str, root: str | None = N
     """Copy append-optimized tables with codecs the target lacks rewritten to zstd."""
     snap = Snapshot(spark, folder)
     wh = _warehouse(spark, "convert_storage_codec", root)
+    tables = [t for t in snap.source.user_tables() if t.storage in ("ao_row", "ao_column")]
+    source = snap.records_source("source", [t.rel_id for t in tables])
 
     def one(t):
         src_codec = t.compress_type if t.compress_type not in (None, "", "none") else None
         dst_codec = CODEC_RULE.get(src_codec, "uncompressed") if src_codec else "uncompressed"
-        rows = decode_records(snap.records("source", [t.rel_id]), snap.source.exported_columns(t.rel_id), keep=())
+        rows = decode_records(source([t.rel_id]), snap.source.exported_columns(t.rel_id), keep=())
         wh.publish(1, wh.stage(1, t.full_name, rows, compression=dst_codec))
         written = codec_of_files(wh.files(t.full_name)) if wh.files(t.full_name) else dst_codec
         return (t.schema, t.name, src_codec, written, wh.read(t.full_name).count())
 
-    out = session.run_concurrently(one, [t for t in snap.source.user_tables() if t.storage in ("ao_row", "ao_column")])
+    out = session.run_concurrently(one, tables)
     return spark.createDataFrame(out, "src_schema string, src_name string, src_codec string, dst_codec string, "
                                       "rows bigint")
