@@ -351,8 +351,10 @@ def decode_records(records: DataFrame, columns: list[Attribute], keep=("rel_id",
     # pushed below it, so each record is parsed once, not once per field a
     # filter mentions.
     kept = [F.col(k) for k in keep if k in records.columns]
-    parts = [split_fields(F.col("rec"), n).alias("_f"), field_count(F.col("rec")).alias("_nfields"),
-             quotes_balanced(F.col("rec")).alias("_balanced")]
+    parts = [split_fields(F.col("rec"), n).alias("_f")]
+    if with_fits:
+        # Only the fit flags need the shape checks (two regex passes per record).
+        parts += [field_count(F.col("rec")).alias("_nfields"), quotes_balanced(F.col("rec")).alias("_balanced")]
     parsed = records.select(*kept, F.inline(F.array(F.struct(*parts)))) if barrier else records.select(*kept, *parts)
     outs: list[Column] = []
     fit_flags: list[tuple[str, Column]] = []
