@@ -344,7 +344,7 @@ def skip_reasons(snap: Snapshot, dest: Destination, rels: list[Relation]) -> dic
     for r in rels:
         reasons = set()
         leaf_exists = dest.exists(r.full_name)
-        if r.part_level == "l":
+        if r.kind != "p" and snap.source.is_partition(r):
             root = snap.source.root_of(r.rel_id)
             root_exists = dest.exists(root.full_name)
             if root_exists:

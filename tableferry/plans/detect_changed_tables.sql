@@ -5,8 +5,10 @@ WITH ut AS (
   WHERE cluster = 'source' AND rel_kind = 'r' AND db_name NOT IN ('template0', 'template1')
     AND schema_name <> 'information_schema' AND NOT starts_with(schema_name, 'pg_')
 ), ok AS (
-  SELECT src_db, src_schema, src_name, arg_max(src_mod_count, run_id) AS m, arg_max(src_last_ddl_at, run_id) AS t
-  FROM (SELECT DISTINCT * FROM run_ledger) WHERE status = 'succeeded' GROUP BY ALL
+  -- The markers of the last successful line, even when they are NULL.
+  SELECT src_db, src_schema, src_name, last.m AS m, last.t AS t FROM (
+    SELECT src_db, src_schema, src_name, arg_max({'m': src_mod_count, 't': src_last_ddl_at}, run_id) AS last
+    FROM (SELECT DISTINCT * FROM run_ledger) WHERE status = 'succeeded' GROUP BY ALL)
 )
 SELECT ut.rel_id,
   CASE WHEN ok.src_db IS NULL THEN 'new'

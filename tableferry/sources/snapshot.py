@@ -136,6 +136,16 @@ class Catalog:
         """Columns present in export records: all but stored generated ones."""
         return [a for a in self.columns(rel_id) if not a.generated_expr]
 
+    def is_partition(self, rel: Relation) -> bool:
+        """True for a partition (leaf or intermediate): its parent is a partitioned table.
+
+        Decided by the parent's kind rather than ``part_level``, so a missing
+        level does not cut a subtree off; an inheritance child's parent is a
+        plain table.
+        """
+        parent = self.relations.get(rel.parent_id) if rel.parent_id is not None else None
+        return parent is not None and parent.kind == "p"
+
     def leaves(self, rel_id: int) -> list[Relation]:
         """True partition leaves below a root or intermediate (or the leaf itself)."""
         rel = self.relations[rel_id]
@@ -145,8 +155,6 @@ class Catalog:
         stack = [rel_id]
         while stack:
             for child in self.children.get(stack.pop(), []):
-                if child.part_level is None:
-                    continue
                 if child.kind == "p":
                     stack.append(child.rel_id)
                 else:
@@ -164,7 +172,7 @@ class Catalog:
 
     def root_of(self, rel_id: int) -> Relation:
         rel = self.relations[rel_id]
-        while rel.parent_id is not None and rel.parent_id in self.relations and rel.part_level in ("l", "i"):
+        while self.is_partition(rel):
             rel = self.relations[rel.parent_id]
         return rel
 
