@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableferry import session
-from tableferry.llm import mixing, packing, quality_model, quality_rules, token_files, vector_search, workspace
+from tableferry.llm import mixing, near_duplicates, packing, quality_model, quality_rules, token_files, vector_search, workspace
 
 END_ID = 1
 
@@ -75,3 +75,9 @@ def pack_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Pack all documents into sequences of 2,048 tokens at even cost."""
     pieces = packing.pack_documents(documents(spark, folder), tokenizer_file("byte_bpe_50k.json"), END_ID, capacity=2048)
     return pieces.select("doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def find_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Group documents whose pairs of neighbouring words are at least 80% the same."""
+    groups = near_duplicates.group_near_duplicates(documents(spark, folder), width=2, percent=80)
+    return groups.withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
