@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableferry import session
-from tableferry.llm import mixing, near_duplicates, packing, quality_model, quality_rules, token_files, vector_search, workspace
+from tableferry.llm import language_model, mixing, near_duplicates, packing, personal_data, quality_model, quality_rules, token_files, vector_search, workspace
 
 END_ID = 1
 
@@ -81,3 +81,19 @@ def find_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Group documents whose pairs of neighbouring words are at least 80% the same."""
     groups = near_duplicates.group_near_duplicates(documents(spark, folder), width=2, percent=80)
     return groups.withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
+
+
+def score_language(spark: SparkSession, folder: str) -> DataFrame:
+    """Learn language models from nine tenths of the documents and score all of them."""
+    docs, held_out = documents(spark, folder), crc_share("doc_id", 10) == 0
+    scored = language_model.score_texts(docs, docs.where(~held_out))
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def locate_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Locate addresses, numbers and the words that give them away in every document."""
+    found = personal_data.find_personal_data(documents(spark, folder))
+    of = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+    joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    base = F.filter("spans", lambda s: s["kind"] != "term")
+    return found.select("doc_id", *map(of, personal_data.KINDS), F.sha2(joined(base).cast("binary"), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))

@@ -75,10 +75,10 @@ def text_slices(batch: pa.RecordBatch, column: str = "text", limit: int = SLICE_
         row = stop
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end of every word, and the range of words of each row."""
+def word_spans(data: np.ndarray, offsets: np.ndarray, letters: np.ndarray = IS_WORD) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of every word (a run of bytes in ``letters``), and the range of words of each row."""
     n = len(data)
-    inside = IS_WORD[data]
+    inside = letters[data]
     before, after = np.zeros(n, bool), np.zeros(n, bool)
     before[1:], after[:-1] = inside[:-1], inside[1:]
     edges = offsets[(offsets > 0) & (offsets < n)]
@@ -116,3 +116,10 @@ def firsts(sorted_keys: np.ndarray) -> np.ndarray:
     new = np.ones(len(sorted_keys), bool)
     new[1:] = sorted_keys[1:] != sorted_keys[:-1]
     return new
+
+
+def summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys, ascending, with their summed counts."""
+    order = np.argsort(keys)
+    new = np.flatnonzero(firsts(keys[order]))
+    return keys[order[new]], np.add.reduceat(counts[order], new) if len(new) else counts[:0]
