@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableferry import session
-from tableferry.llm import language_model, mixing, near_duplicates, packing, personal_data, quality_model, quality_rules, token_files, vector_search, workspace
+from tableferry.llm import language_model, mixing, near_duplicates, packing, personal_data, quality_model, quality_rules, repeated_text, token_files, vector_search, workspace
 
 END_ID = 1
 
@@ -97,3 +97,9 @@ def locate_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     base = F.filter("spans", lambda s: s["kind"] != "term")
     return found.select("doc_id", *map(of, personal_data.KINDS), F.sha2(joined(base).cast("binary"), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
+
+
+def remove_repeated_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Take every string of 100 bytes that occurs earlier out of all documents."""
+    found = repeated_text.find_repeats(documents(spark, folder), depth=100)
+    return found.select("doc_id", "n_bytes", "n_removed", F.size("spans").cast("bigint").alias("n_spans"), "kept_sha256", "spans")

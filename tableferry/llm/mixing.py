@@ -42,6 +42,35 @@ def fill_targets(sources: DataFrame, total: Column, max_epochs: float) -> DataFr
             .drop("limit", "full_at", "level", "clamped"))
 
 
+def part_of(doc_id: Column, seed: int) -> Column:
+    """The part of its source into which a document is dealt."""
+    return F.pmod(F.xxhash64(doc_id, F.lit(seed)), F.lit(PARTS)).cast("int")
+
+
+def source_targets(sized: DataFrame, weight: Column, budget: float, max_epochs: float) -> DataFrame:
+    """(of, source_size, target, whole, parts) for each source of (source, size, part) rows.
+
+    A document is taken ``whole`` times, and once more if it lies in one of the
+    first ``parts`` parts of its source.
+    """
+    parts = sized.groupBy("source", "part").agg(F.sum("size").alias("size"))
+    # One row for each source and part at most from here on.
+    parts = parts.withColumn("reached", F.sum("size").over(Window.partitionBy("source").orderBy("part")))
+    sources = parts.groupBy("source").agg(F.sum("size").alias("source_size"))
+    ranked = sources.withColumn("place", F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1).withColumn("weight", weight.cast("double"))
+    total = F.sum("source_size").over(Window.partitionBy()) * F.lit(float(budget))
+    filled = fill_targets(ranked.withColumn("total", total), F.col("total"), max_epochs).select("source", "source_size", "target")
+    epochs = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
+    filled = filled.withColumn("whole", F.floor(epochs)).withColumn("extra", F.col("target") - F.floor(epochs) * F.col("source_size"))
+    # The number of leading parts whose words come nearest to the extra target.
+    taken = F.when((F.col("extra") > 0) & (F.col("reached") - F.col("size") / 2 <= F.col("extra")), F.col("part") + 1).otherwise(0)
+    return written(parts.withColumnRenamed("source", "of").join(filled, F.col("of").eqNullSafe(F.col("source")))
+                   .groupBy("of", "source_size", "target", "whole").agg(F.max(taken).alias("parts")), "source-targets")
+
+
+TIMES = F.expr("int(whole + int(part < parts))")
+
+
 def mix_sources(docs: DataFrame, weight: Column, budget: float = 1.5, max_epochs: float = 2.0, seed: int = 17) -> DataFrame:
     """How often the mix takes each document, so that sources meet their targets.
 
@@ -57,23 +86,18 @@ def mix_sources(docs: DataFrame, weight: Column, budget: float = 1.5, max_epochs
     source of its own.  Repeated rows count and are taken alike.  An empty table
     gives no rows.
     """
-    part = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(PARTS)).cast("int")
-    sized = written(docs.select("doc_id", "source", count_words(F.col("text")).alias("size"), part.alias("part")), "document-sizes")
-    parts = sized.groupBy("source", "part").agg(F.sum("size").alias("size"))
+    sized = written(docs.select("doc_id", "source", count_words(F.col("text")).alias("size"), part_of(F.col("doc_id"), seed).alias("part")), "document-sizes")
+    targets = source_targets(sized, weight, budget, max_epochs)
+    return sized.join(targets, F.col("source").eqNullSafe(F.col("of"))).select("doc_id", "source", "size", "source_size", "target", TIMES.alias("times"))
 
-    # One row for each source and part at most from here on.
-    running = F.sum("size").over(Window.partitionBy("source").orderBy("part"))
-    parts = parts.withColumn("reached", running)
-    sources = parts.groupBy("source").agg(F.sum("size").alias("source_size"))
-    ranked = sources.withColumn("place", F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1).withColumn("weight", weight.cast("double"))
-    total = F.sum("source_size").over(Window.partitionBy()) * F.lit(float(budget))
-    filled = fill_targets(ranked.withColumn("total", total), F.col("total"), max_epochs).select("source", "source_size", "target")
-    epochs = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    filled = filled.withColumn("whole", F.floor(epochs)).withColumn("extra", F.col("target") - F.floor(epochs) * F.col("source_size"))
-    # The number of leading parts whose words come nearest to the extra target.
-    taken = F.when(F.col("reached") - F.col("size") / 2 <= F.col("extra"), F.col("part") + 1).otherwise(0)
-    cuts = (parts.withColumnRenamed("source", "of").join(filled, F.col("of").eqNullSafe(F.col("source")))
-            .groupBy("source", "source_size", "target", "whole").agg(F.max(F.when(F.col("extra") > 0, taken).otherwise(0)).alias("parts")))
-    cuts = written(cuts, "source-targets")
-    return (sized.join(cuts.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")))
-            .select("doc_id", "source", "size", "source_size", "target", (F.col("whole") + (F.col("part") < F.col("parts")).cast("int")).cast("int").alias("times")))
+
+def repeat_documents(docs: DataFrame, weight: Column, budget: float = 1.5, max_epochs: float = 2.0, seed: int = 17) -> DataFrame:
+    """The mix itself: every document as often as ``mix_sources`` says, in its own columns.
+
+    Texts meet only the short table of sources, not each other's sizes.
+    """
+    sized = docs.select("source", count_words(F.col("text")).alias("size"), part_of(F.col("doc_id"), seed).alias("part"))
+    targets = source_targets(sized, weight, budget, max_epochs).select("of", "whole", "parts").withColumnsRenamed({"of": "mixed_of", "whole": "mixed_whole", "parts": "mixed_parts"})
+    times = F.col("mixed_whole") + (part_of(F.col("doc_id"), seed) < F.col("mixed_parts")).cast("int")
+    joined = docs.join(targets, F.col("source").eqNullSafe(F.col("mixed_of"))).withColumn("mixed_times", times.cast("int"))
+    return joined.where("mixed_times > 0").withColumn("mixed_copy", F.explode(F.sequence(F.lit(1), F.col("mixed_times")))).select(*(F.col(f"`{c}`") for c in docs.columns))

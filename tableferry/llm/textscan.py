@@ -88,9 +88,9 @@ def word_spans(data: np.ndarray, offsets: np.ndarray, letters: np.ndarray = IS_W
     return starts, np.flatnonzero(inside & ~after) + 1, np.searchsorted(starts, offsets)
 
 
-def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: bool = False) -> np.ndarray:
-    """A hash for each word; ``lower`` folds A-Z into a-z first."""
-    codes, out, i = LOWER_CODES if lower else CODES, np.empty(len(starts), np.uint64), 0
+def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: bool = False, codes: np.ndarray = CODES) -> np.ndarray:
+    """A hash for each word (or other span, in order); ``lower`` folds A-Z into a-z first."""
+    codes, out, i = LOWER_CODES if lower else codes, np.empty(len(starts), np.uint64), 0
     while i < len(starts):
         j = max(i + 1, int(np.searchsorted(ends, starts[i] + SEGMENT_BYTES, "right")))
         low = starts[i]
