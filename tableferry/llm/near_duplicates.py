@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableferry.llm.components import connected_components
@@ -60,28 +60,37 @@ def shingles_of(docs: DataFrame, ids: DataFrame, width: int) -> DataFrame:
     return texts.mapInArrow(scan, "id bigint, shingles array<bigint>").dropDuplicates(["id"])
 
 
+def alike(a: str, b: str, percent: int) -> Column:
+    """Whether two sets share at least ``percent`` of their union."""
+    shared = F.size(F.array_intersect(a, b))
+    return 100 * shared >= percent * (F.size(a) + F.size(b) - shared)
+
+
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets share at least ``percent`` of their union."""
+    """The pairs (a, b) whose sets are alike."""
     sides = pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("of_a")), "a").join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("of_b")), "b")
-    shared = F.size(F.array_intersect("of_a", "of_b"))
-    return sides.where(100 * shared >= percent * (F.size("of_a") + F.size("of_b") - shared)).select("a", "b")
+    return sides.where(alike("of_a", "of_b", percent)).select("a", "b")
 
 
-def across_components(buckets: DataFrame, components: DataFrame, percent: int) -> DataFrame:
-    """Pairs that share a bucket but no component, if their sizes and sketches allow a link.
+def across_components(buckets: DataFrame, classes: DataFrame, components: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between documents that share a bucket but no component.
 
-    Every such pair has a side outside the bucket's main component, so only
-    those few rows are matched with the rest of the bucket.
+    Every such link has a side outside the bucket's main component, so only
+    those few rows are compared with the rest of the bucket.  The comparison is
+    part of the join, so that pairs which are not alike never become rows; a
+    pair that shares several buckets is compared in the first of them.
     """
-    placed = written(buckets.join(components, "id", "left").withColumn("component", F.coalesce("component", "id")), "bucket-components")
+    placed = written(buckets.select("key", "id").join(components, "id", "left").withColumn("component", F.coalesce("component", "id")), "bucket-components")
     mixed = placed.groupBy("key").agg(F.mode("component").alias("main"), F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("key", "main")
-    placed = placed.join(mixed, "key")
-    strays = placed.where("component != main").select("key", *(F.col(c).alias(f"stray_{c}") for c in ("id", "component", "n_shingles", "bits")))
-    differ = sum((F.bit_count(F.col("bits")[k].bitwiseXOR(F.col("stray_bits")[k])) for k in range(WORDS)), F.lit(0))
-    sizes = 100 * F.least("n_shingles", "stray_n_shingles") >= percent * F.greatest("n_shingles", "stray_n_shingles")
+    placed = written(placed.join(mixed, "key"), "mixed-buckets")
+    members = placed.join(classes.select("id", "n_shingles", "bits", "bands"), "id").join(sets, "id")
+    strays = members.where("component != main").select("key", *(F.col(c).alias(f"stray_{c}") for c in ("id", "component", "n_shingles", "bits", "bands", "shingles")))
     once = (F.col("stray_component") != F.col("component")) & ((F.col("component") == F.col("main")) | (F.col("stray_id") < F.col("id")))
-    same = placed.withColumnRenamed("key", "of")
-    return strays.join(same, (F.col("key") == F.col("of")) & once & sizes & (differ <= APART)).select(F.least("id", "stray_id").alias("a"), F.greatest("id", "stray_id").alias("b")).distinct()
+    sizes = 100 * F.least("n_shingles", "stray_n_shingles") >= percent * F.greatest("n_shingles", "stray_n_shingles")
+    differ = sum((F.bit_count(F.col("bits")[k].bitwiseXOR(F.col("stray_bits")[k])) for k in range(WORDS)), F.lit(0))
+    here = F.array_min(F.array_intersect("bands", "stray_bands")) == F.col("key")
+    linked = (F.col("key") == F.col("of")) & once & sizes & (differ <= APART) & here & alike("shingles", "stray_shingles", percent)
+    return strays.join(members.withColumnRenamed("key", "of"), linked).select(F.least("id", "stray_id").alias("a"), F.greatest("id", "stray_id").alias("b"))
 
 
 def group_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -108,8 +117,7 @@ def group_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
     links = written(confirmed(stars, sets, percent), "near-links")
     components = written(connected_components(links), "components")
 
-    buckets = buckets.select("key", "id").join(classes.select("id", "n_shingles", "bits"), "id")
-    more = written(confirmed(across_components(buckets, components, percent), sets, percent), "near-links")
+    more = written(across_components(buckets, classes, components, sets, percent), "near-links")
     if not more.isEmpty():
         components = written(connected_components(components.select(F.col("id").alias("a"), F.col("component").alias("b")).union(more)), "components")
 
