@@ -24,7 +24,7 @@ from tableferry.llm.word_tokens import tokenizer
 PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, tokens binary"
 #: Cost of n tokens read together: n + QUADRATIC * n * n, for a model about 1,000 wide.
 QUADRATIC = 1 / 6144
-BLOCK_BYTES = 1 << 25
+BLOCK_BYTES = 1 << 24
 
 
 def sequence_sizes(total: int, capacity: int) -> list[int]:

@@ -14,7 +14,9 @@ from itertools import chain
 
 import numpy as np
 
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 400_000
+#: Texts split into words at a time; their words take many times the texts' memory.
+TEXTS = 128
 #: ASCII punctuation without the apostrophe, which starts contractions.
 ENDING = re.compile(r"(.+?)([!-&(-/:-@\[-`{-~]+)", re.S)
 UNEVEN_SPACE = re.compile(r"  |\n\n| \n|\n ")
@@ -45,6 +47,9 @@ class WordCachedTokenizer:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         if not (self.drops_space or self.joins_space):
             return self._encoded(texts)
+        return list(chain.from_iterable(self._from_words(texts[k : k + TEXTS]) for k in range(0, len(texts), TEXTS)))
+
+    def _from_words(self, texts: list[str]) -> list[bytes]:
         words = [self._words(text) for text in texts]
         missing = [w for w in set(chain.from_iterable(w for w in words if w)) if w not in self.cache]
         if len(self.cache) + len(missing) > self.cached_words:
