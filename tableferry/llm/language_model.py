@@ -94,7 +94,7 @@ def score_texts(docs: DataFrame, training: DataFrame, order: int = ORDER) -> Dat
                 byte_costs = contexts.costs(grams_of(data, offsets, contexts.order))
                 yield pa.RecordBatch.from_arrays([
                     pa.array(np.arange(row, row + n)), rows.column("doc_id"), pa.array(np.diff(bounds)),
-                    pa.array(np.bincount(of[hit], minlength=n)), pa.array(np.bincount(of[hit], cost[at[hit]], n)),
+                    pa.array(np.bincount(of[hit], minlength=n)), pa.array(np.bincount(of[hit], cost[at[hit]], n).astype(float)),
                     pa.ListArray.from_arrays(rest, tokens[~hit].view(np.int64)),
                     pa.array(np.add.reduceat(byte_costs, offsets[:-1] + np.arange(n)))], names=["row", "doc_id", "n_tokens", "n_known", "cost", "rare", "score"])
                 row += n

@@ -68,7 +68,7 @@ def source_targets(sized: DataFrame, weight: Column, budget: float, max_epochs:
                    .groupBy("of", "source_size", "target", "whole").agg(F.max(taken).alias("parts")), "source-targets")
 
 
-TIMES = F.expr("int(whole + int(part < parts))")
+TIMES = "int(whole + int(part < parts))"
 
 
 def mix_sources(docs: DataFrame, weight: Column, budget: float = 1.5, max_epochs: float = 2.0, seed: int = 17) -> DataFrame:
@@ -88,7 +88,7 @@ def mix_sources(docs: DataFrame, weight: Column, budget: float = 1.5, max_epochs
     """
     sized = written(docs.select("doc_id", "source", count_words(F.col("text")).alias("size"), part_of(F.col("doc_id"), seed).alias("part")), "document-sizes")
     targets = source_targets(sized, weight, budget, max_epochs)
-    return sized.join(targets, F.col("source").eqNullSafe(F.col("of"))).select("doc_id", "source", "size", "source_size", "target", TIMES.alias("times"))
+    return sized.join(targets, F.col("source").eqNullSafe(F.col("of"))).select("doc_id", "source", "size", "source_size", "target", F.expr(TIMES).alias("times"))
 
 
 def repeat_documents(docs: DataFrame, weight: Column, budget: float = 1.5, max_epochs: float = 2.0, seed: int = 17) -> DataFrame:
