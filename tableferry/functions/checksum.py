@@ -22,7 +22,12 @@ def md5_lanes(text: Column) -> list[Column]:
 
 def md5_xor(text: Column) -> Column:
     """Aggregate: XOR of MD5 digests of ``text`` (UTF-8), as 32 lowercase hex digits."""
-    lanes = [F.coalesce(F.bit_xor(lane), F.lit(0).cast("bigint")) for lane in md5_lanes(text)]
+    return xor_digest(md5_lanes(text))
+
+
+def xor_digest(digests: list[Column]) -> Column:
+    """Aggregate: XOR of digests that were already cut into lanes, as 32 lowercase hex digits."""
+    lanes = [F.coalesce(F.bit_xor(lane), F.lit(0).cast("bigint")) for lane in digests]
     return F.concat(*[F.lpad(F.lower(F.hex(lane)), 8, "0") for lane in lanes])
 
 

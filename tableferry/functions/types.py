@@ -98,7 +98,10 @@ def convert(v: Column, ctype: ColumnType) -> tuple[Column, Column]:
     if st in ("bigint", "int", "smallint"):
         return _guarded(v, INT_TEXT, F.trim(v).try_cast(st))
     if st.startswith("decimal"):
-        return _guarded(v, NUMERIC_TEXT, F.trim(v).try_cast(st))
+        value, fits = _guarded(v, NUMERIC_TEXT, F.trim(v).try_cast(st))
+        # Rounding to the scale would change the value, so digits beyond it do not fit.
+        exact = F.coalesce(value == F.trim(v).try_cast("decimal(38,18)"), F.lit(True))
+        return F.when(exact, value), fits & exact
     if st in ("double", "float"):
         return _guarded(v, FLOAT_TEXT, F.trim(v).try_cast(st))
     if st == "boolean":

@@ -240,7 +240,7 @@ def cluster_by_key(spark: SparkSession, folder: str, leaf=("billing", "public",
 def _billing_tables_with_rows(snap: Snapshot, db: str = "billing"):
     tables = snap.source.user_tables([db])
     counts = {r["rel_id"]: r["count"] for r in
-              snap.records("source", [t.rel_id for t in tables]).groupBy("rel_id").count().collect()}
+              snap.record_keys("source", [t.rel_id for t in tables]).groupBy("rel_id").count().collect()}
     return [(t, counts[t.rel_id]) for t in tables if counts.get(t.rel_id, 0) > 0]
 
 

@@ -12,14 +12,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.checksum import ZERO_XOR, md5_xor, row_text
-from ..sources.snapshot import Relation, Snapshot
+from ..functions.checksum import ZERO_XOR, md5_lanes, row_text, xor_digest
+from ..sources.snapshot import RECORD_KEY, Relation, Snapshot
 from .catalog_frames import relation_frame
 
 
-def table_fingerprints(records: DataFrame) -> DataFrame:
-    """Per ``rel_id``: row count and md5_xor of the record texts."""
-    return records.groupBy("rel_id").agg(F.count(F.lit(1)).alias("rows"), md5_xor(F.col("rec")).alias("xor"))
+def table_fingerprints(snap: Snapshot, side: str, ids: list[int]) -> DataFrame:
+    """Per ``rel_id``: row count and md5_xor of the record texts.
+
+    Each text becomes its digest where it is read, so the dedup of retried lines
+    moves keys and digests only.
+    """
+    lanes = [lane.alias(f"lane{i}") for i, lane in enumerate(md5_lanes(F.col("rec")))]
+    lines = snap.raw_records(side, ids).select(*RECORD_KEY, *lanes).distinct()
+    return lines.groupBy("rel_id").agg(F.count(F.lit(1)).alias("rows"), xor_digest([F.col(f"lane{i}") for i in range(4)]).alias("xor"))
 
 
 def md5_xor_checksum(spark: SparkSession, folder: str) -> DataFrame:
@@ -27,7 +33,7 @@ def md5_xor_checksum(spark: SparkSession, folder: str) -> DataFrame:
     snap = Snapshot(spark, folder)
     tables = snap.source.user_tables()
     ids = [t.rel_id for t in tables]
-    fp = table_fingerprints(snap.records("source", ids))
+    fp = table_fingerprints(snap, "source", ids)
     scope = relation_frame(spark, tables)
     return (scope.join(fp, "rel_id", "left")
             .select(F.col("rel_id").cast("bigint"),
@@ -45,17 +51,13 @@ def _pair_frame(spark: SparkSession, pairs) -> DataFrame:
     return spark.createDataFrame(rows, "src_id bigint, src_db string, src_schema string, src_name string, dst_id bigint")
 
 
-def _side_fingerprints(snap: Snapshot, side: str, ids: list[int]) -> DataFrame:
-    return table_fingerprints(snap.records(side, ids))
-
-
 def validate_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Row counts of each source user table against its same-named destination."""
     snap = Snapshot(spark, folder)
     pairs = [(s, d) for s, d in _matched_pairs(snap) if d is not None]
     pf = _pair_frame(spark, pairs)
-    src = snap.records("source", [s.rel_id for s, _ in pairs]).groupBy("rel_id").agg(F.count(F.lit(1)).alias("n"))
-    dst = snap.records("dest", [d.rel_id for _, d in pairs]).groupBy("rel_id").agg(F.count(F.lit(1)).alias("n"))
+    src = snap.record_keys("source", [s.rel_id for s, _ in pairs]).groupBy("rel_id").agg(F.count(F.lit(1)).alias("n"))
+    dst = snap.record_keys("dest", [d.rel_id for _, d in pairs]).groupBy("rel_id").agg(F.count(F.lit(1)).alias("n"))
     out = (pf.join(src.withColumnRenamed("rel_id", "src_id").withColumnRenamed("n", "src_n"), "src_id", "left")
            .join(dst.withColumnRenamed("rel_id", "dst_id").withColumnRenamed("n", "dst_n"), "dst_id", "left"))
     src_rows = F.coalesce("src_n", F.lit(0)).cast("bigint")
@@ -69,8 +71,8 @@ def verify_database_copy(spark: SparkSession, folder: str) -> DataFrame:
     snap = Snapshot(spark, folder)
     pairs = _matched_pairs(snap)
     pf = _pair_frame(spark, pairs)
-    src = _side_fingerprints(snap, "source", [s.rel_id for s, _ in pairs])
-    dst = _side_fingerprints(snap, "dest", [d.rel_id for _, d in pairs if d is not None])
+    src = table_fingerprints(snap, "source", [s.rel_id for s, _ in pairs])
+    dst = table_fingerprints(snap, "dest", [d.rel_id for _, d in pairs if d is not None])
     out = (pf.join(src.toDF("src_id", "s_rows", "s_xor"), "src_id", "left")
            .join(dst.toDF("dst_id", "d_rows", "d_xor"), "dst_id", "left"))
     src_rows = F.coalesce("s_rows", F.lit(0)).cast("bigint")
@@ -103,8 +105,8 @@ def compare_checksums_by_leaf(spark: SparkSession, folder: str, table=("billing"
     lf = spark.createDataFrame(
         [(n, src[n].rel_id if n in src else None, dst[n].rel_id if n in dst else None) for n in names],
         "leaf_name string, src_id bigint, dst_id bigint")
-    s = _side_fingerprints(snap, "source", [r.rel_id for r in src.values()]).toDF("src_id", "s_rows", "s_xor")
-    d = _side_fingerprints(snap, "dest", [r.rel_id for r in dst.values()]).toDF("dst_id", "d_rows", "d_xor")
+    s = table_fingerprints(snap, "source", [r.rel_id for r in src.values()]).toDF("src_id", "s_rows", "s_xor")
+    d = table_fingerprints(snap, "dest", [r.rel_id for r in dst.values()]).toDF("dst_id", "d_rows", "d_xor")
     out = lf.join(s, "src_id", "left").join(d, "dst_id", "left")
     src_rows = F.coalesce("s_rows", F.lit(0)).cast("bigint")
     dst_rows = F.coalesce("d_rows", F.lit(0)).cast("bigint")
@@ -119,7 +121,7 @@ def segment_skew(spark: SparkSession, folder: str, shards: int = 8) -> DataFrame
     """How evenly each non-replicated source table spreads over the shards."""
     snap = Snapshot(spark, folder)
     tables = [t for t in snap.source.user_tables() if t.dist_policy != "replicated"]
-    per_shard = (snap.records("source", [t.rel_id for t in tables])
+    per_shard = (snap.record_keys("source", [t.rel_id for t in tables])
                  .groupBy("rel_id", "seg_id").agg(F.count(F.lit(1)).alias("n")))
     agg = per_shard.groupBy("rel_id").agg(
         F.sum("n").alias("rows"), F.max("n").alias("max_n"), F.min("n").alias("min_n"),
@@ -233,8 +235,8 @@ def stale_destination_rows(spark: SparkSession, folder: str) -> DataFrame:
     snap = Snapshot(spark, folder)
     pairs = [(s, d) for s, d in _matched_pairs(snap) if d is not None]
     pf = _pair_frame(spark, pairs)
-    src = snap.records("source", [s.rel_id for s, _ in pairs]).groupBy("rel_id").agg(F.count(F.lit(1)).alias("n"))
-    dst = snap.records("dest", [d.rel_id for _, d in pairs]).groupBy("rel_id").agg(F.count(F.lit(1)).alias("n"))
+    src = snap.record_keys("source", [s.rel_id for s, _ in pairs]).groupBy("rel_id").agg(F.count(F.lit(1)).alias("n"))
+    dst = snap.record_keys("dest", [d.rel_id for _, d in pairs]).groupBy("rel_id").agg(F.count(F.lit(1)).alias("n"))
     out = (pf.join(src.toDF("src_id", "src_n"), "src_id", "left").join(dst.toDF("dst_id", "dst_n"), "dst_id", "left"))
     return out.filter(F.col("src_n").isNull() & (F.col("dst_n") > 0)).select(
         "src_db", "src_schema", "src_name", F.col("dst_n").cast("bigint").alias("dst_rows"))

@@ -37,9 +37,6 @@ Key = tuple[str, str, str]
 LEDGER_COLUMNS = ("src_db string, src_schema string, src_name string, dst_db string, dst_schema string, "
                   "dst_name string, status string, reason string, rows_sent bigint, rows_loaded bigint")
 COPY_JOBS = 8
-# Above this stream size, copying many tables first writes the deduplicated
-# records once, partitioned by table, instead of rescanning the stream per table.
-MATERIALIZE_MIN_BYTES = 256 * 1024 * 1024
 
 
 @dataclass
@@ -93,22 +90,17 @@ class CopyRun:
 
     # ---- counting -------------------------------------------------------
     def prepare(self, rels: list[Relation]) -> dict[int, int]:
-        """Count every source table's rows in one job; return rows per table.
+        """Store the deduplicated records by table under the run's folder; return rows per table.
 
-        When the stream is large and several tables are copied, the
-        deduplicated records are first written partitioned by ``rel_id`` under
-        the run's folder, so each table's copy reads only its own partition;
-        for a small stream, rescanning it per table is cheaper than that write.
+        Each table's copy then reads only its own partition, however many
+        tables the run has.
         """
         ids = sorted({r.rel_id for r in rels})
         if not ids:
             return {}
-        if len(ids) > 2 and self.snap.stream_bytes("source") >= MATERIALIZE_MIN_BYTES:
-            folder = f"{self.wh.root}/runs/{self.run_id}-{uuid.uuid4().hex[:8]}"
-            self.store = self.snap.materialize("source", ids, folder)
-            return self.store.counts()
-        rows = self.snap.records("source", ids).groupBy("rel_id").count().collect()
-        return {r["rel_id"]: r["count"] for r in rows}
+        folder = f"{self.wh.root}/runs/{self.run_id}-{uuid.uuid4().hex[:8]}"
+        self.store = self.snap.materialize("source", ids, folder)
+        return self.store.counts()
 
     def source_records(self, rel_id: int) -> DataFrame:
         if self.store is not None:
@@ -184,7 +176,7 @@ class CopyRun:
     def write_ledger(self, outcomes: list[Outcome]) -> None:
         now = datetime.now(timezone.utc).replace(tzinfo=None)
         rows = [(self.run_id, self.started_at, self.mode, *o.row(), now) for o in outcomes]
-        schema = "run_id bigint, started_at timestamp, mode string, " + LEDGER_COLUMNS + ", finished_at timestamp"
+        schema = "run_id bigint, started_at timestamp_ntz, mode string, " + LEDGER_COLUMNS + ", finished_at timestamp_ntz"
         df = self.spark.createDataFrame(rows, schema)
         df.coalesce(1).write.mode("append").parquet(f"{self.wh.root}/ledger")
 

@@ -15,9 +15,9 @@ from ..sources.snapshot import Snapshot
 
 NAME_KEY = ["src_db", "src_schema", "src_name"]
 LEDGER_SCHEMA = (
-    "run_id bigint, started_at timestamp, mode string, src_db string, src_schema string, src_name string, "
+    "run_id bigint, started_at timestamp_ntz, mode string, src_db string, src_schema string, src_name string, "
     "dst_db string, dst_schema string, dst_name string, status string, reason string, rows_sent bigint, "
-    "rows_loaded bigint, finished_at timestamp, src_mod_count bigint, src_last_ddl_at timestamp"
+    "rows_loaded bigint, finished_at timestamp_ntz, src_mod_count bigint, src_last_ddl_at timestamp_ntz"
 )
 
 
@@ -40,7 +40,7 @@ def latest_successes(ledger: DataFrame) -> DataFrame:
 def user_table_names(spark: SparkSession, snap: Snapshot) -> DataFrame:
     rows = [(t.rel_id, t.db, t.schema, t.name, t.mod_count, t.last_ddl_at) for t in snap.source.user_tables()]
     return spark.createDataFrame(rows, "rel_id bigint, src_db string, src_schema string, src_name string, "
-                                       "mod_count bigint, last_ddl_at timestamp")
+                                       "mod_count bigint, last_ddl_at timestamp_ntz")
 
 
 def tables_to_rerun(spark: SparkSession, snap: Snapshot, ledger: DataFrame | None = None) -> DataFrame:

@@ -10,8 +10,8 @@ A snapshot folder holds Parquet tables:
 * ``landed_files``: a landing folder's files ``(path, modified_at, size_bytes,
   content)``, the same shape as Spark's ``binaryFile`` source.
 
-The catalogs are read to the driver once, as planning metadata, behind a size
-guard; record streams only ever move through Spark.
+The catalogs are read to the driver once, as planning metadata; record streams
+only ever move through Spark.
 """
 
 from __future__ import annotations
@@ -28,9 +28,8 @@ from ..functions.types import ColumnType, column_type, convert
 SYSTEM_DATABASES = ("template0", "template1")
 SYSTEM_SCHEMAS = ("information_schema",)
 RECORD_KEY = ["rel_id", "seg_id", "line_no"]
-# Catalog objects are planning metadata; beyond this many rows the catalog is
-# not a catalog any more and must not be brought to the driver.
-MAX_CATALOG_ROWS = 200_000
+# Lines of one shard that are written together when records are stored by table.
+LINES_PER_FILE = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -201,20 +200,14 @@ class Snapshot:
         return self.spark.read.parquet(f"{self.folder}/{name}.parquet")
 
     # ---- catalogs -------------------------------------------------------
-    def _collect_small(self, df: DataFrame) -> list:
-        rows = df.limit(MAX_CATALOG_ROWS + 1).collect()
-        if len(rows) > MAX_CATALOG_ROWS:
-            raise ValueError("catalog table larger than %d rows; refusing to plan on the driver" % MAX_CATALOG_ROWS)
-        return rows
-
     @cached_property
     def _relation_rows(self) -> list:
-        return self._collect_small(self.table("relations"))
+        return self.table("relations").collect()
 
     @cached_property
     def _attribute_rows(self) -> list:
         # Rows equal in (rel_id, attnum) are copies of one column.
-        return self._collect_small(self.table("attributes").dropDuplicates(["rel_id", "attnum"]))
+        return self.table("attributes").dropDuplicates(["rel_id", "attnum"]).collect()
 
     def catalog(self, cluster: str = "source") -> Catalog:
         cache = self.__dict__.setdefault("_catalogs", {})
@@ -278,6 +271,10 @@ class Snapshot:
         """
         return self.raw_records(side, rel_ids).select(*RECORD_KEY, "rec").distinct()
 
+    def record_keys(self, side: str = "source", rel_ids=None) -> DataFrame:
+        """The distinct record keys alone: enough to count rows, without moving any record text."""
+        return self.raw_records(side, rel_ids).select(*RECORD_KEY).distinct()
+
     def materialize(self, side: str, rel_ids, folder: str) -> "RecordStore":
         """Deduplicate the records of ``rel_ids`` once and write them partitioned by ``rel_id``.
 
@@ -287,35 +284,22 @@ class Snapshot:
         the lineage, so a retried task rereads it rather than the source.
         """
         path = f"{folder.rstrip('/')}/{side}_records"
-        self.records(side, rel_ids).write.partitionBy("rel_id").parquet(path)
+        # Copies of a line share its block, so this one shuffle serves the dedup,
+        # splits a large table over tasks and gives each block one file.
+        blocks = self.raw_records(side, rel_ids).select(*RECORD_KEY, "rec", F.floor(F.col("line_no") / LINES_PER_FILE).alias("_block"))
+        blocks.repartition("rel_id", "seg_id", "_block").distinct().drop("_block").write.partitionBy("rel_id").parquet(path)
         return RecordStore(self.spark, path)
 
-    def records_source(self, side: str, rel_ids, folder: str | None = None, min_bytes: int = 256 * 1024 * 1024):
+    def records_source(self, side: str, rel_ids, folder: str | None = None):
         """A function ``ids -> records`` for jobs that read many tables separately.
 
-        For a large stream the records are deduplicated once into per-table
-        partitions (:meth:`materialize`) and each call reads only its tables'
-        partitions; for a small stream each call reads the stream directly.
+        The records are deduplicated once into per-table partitions
+        (:meth:`materialize`), and each call reads only its tables' partitions.
         """
-        ids = sorted({int(x) for x in rel_ids})
-        if len(ids) > 2 and self.stream_bytes(side) >= min_bytes:
-            from ..session import job_folder
+        from ..session import job_folder
 
-            store = self.materialize(side, ids, folder or job_folder(self.spark, "records"))
-            return store.table
-        return lambda wanted: self.records(side, [int(x) for x in wanted])
-
-    def stream_bytes(self, side: str = "source") -> int:
-        """Stored size of a record stream (file-system metadata only)."""
-        name = "src_records" if side == "source" else "dst_records"
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(f"{self.folder}/{name}.parquet")
-        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return int(fs.getContentSummary(path).getLength())
-
-    def has_rows(self, side: str, rel_ids) -> bool:
-        """Cheap emptiness probe on the raw stream (a copy exists iff a row exists)."""
-        return not self.raw_records(side, rel_ids).isEmpty()
+        ids = sorted({int(x) for x in rel_ids})
+        return self.materialize(side, ids, folder or job_folder(self.spark, "records")).table
 
     def decoded(self, side: str, rel_ids, columns: list[Attribute], keep=("rel_id", "seg_id", "line_no"),
                 with_fits: bool = False) -> DataFrame:

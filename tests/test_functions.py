@@ -105,7 +105,7 @@ def test_bytea(spark):
 def test_convert_fits(spark):
     cases = [
         ("integer", "12", 12, True), ("integer", "1.5", None, False), ("integer", "99999999999", None, False),
-        ("numeric(5,2)", "123.456", Decimal("123.46"), True), ("numeric(5,2)", "12345.6", None, False),
+        ("numeric(5,2)", "123.456", None, False), ("numeric(5,2)", "123.450", Decimal("123.45"), True), ("numeric(5,2)", "12345.6", None, False),
         ("date", "2025-02-30", None, False), ("date", "2024", None, False), ("date", "2024-02-29", date(2024, 2, 29), True),
         ("timestamp without time zone", "2024-01-01 10:00:00.5", datetime(2024, 1, 1, 10, 0, 0, 500000), True),
         ("boolean", "t", True, True), ("boolean", "maybe", None, False),
