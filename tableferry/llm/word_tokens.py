@@ -14,10 +14,11 @@ from itertools import chain
 
 import numpy as np
 
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_500_000
 #: Texts split into words at a time; their words take many times the texts' memory.
 TEXTS = 128
 #: ASCII punctuation without the apostrophe, which starts contractions.
+ENDINGS = 10_000
 ENDING = re.compile(r"(.+?)([!-&(-/:-@\[-`{-~]+)", re.S)
 UNEVEN_SPACE = re.compile(r"  |\n\n| \n|\n ")
 
@@ -52,14 +53,16 @@ class WordCachedTokenizer:
     def _from_words(self, texts: list[str]) -> list[bytes]:
         words = [self._words(text) for text in texts]
         missing = [w for w in set(chain.from_iterable(w for w in words if w)) if w not in self.cache]
-        if len(self.cache) + len(missing) > self.cached_words:
-            self.cache, missing = {}, list(set(chain.from_iterable(w for w in words if w)))
         self._learn(missing)
         get = self.cache.__getitem__
         found = [b"".join(map(get, w)) if w is not None else None for w in words]
         if self.joins_space:
             whole = iter(self._encoded([t for t, w in zip(texts, words, strict=True) if w is None]))
             found = [next(whole) if x is None else x[len(self._newline()) :] for x in found]
+        if len(self.cache) > self.cached_words:
+            # Common words came first; rare ones are not worth their place.
+            for word in missing:
+                self.cache.pop(word, None)
         return found
 
     def _newline(self) -> bytes:
@@ -89,10 +92,21 @@ class WordCachedTokenizer:
             if self.drops_space and parts[0].isascii():
                 parts = (parts[0].lower(), *parts[1:])
             split[word] = parts
-            new.update(dict.fromkeys(parts))
-        new = list(new)
-        ids = dict(zip(new, self._encoded(new), strict=True))
-        self.cache.update((word, b"".join([ids[p] for p in parts])) for word, parts in split.items())
+            new.update((p, None) for p in parts if p not in new)
+        for part in new:
+            new[part] = self.parts.get(part) or self.cache.get(self._key(part))
+        unknown = [part for part, ids in new.items() if ids is None]
+        for part, ids in zip(unknown, self._encoded(unknown), strict=True):
+            new[part] = ids
+            if not part[-1:].isalnum() and len(self.parts) < ENDINGS:
+                self.parts[part] = ids
+        self.cache.update((word, b"".join([new[p] for p in parts])) for word, parts in split.items())
+
+    def _key(self, part: str) -> str | bytes | None:
+        """Under which word a part's ids may be cached already."""
+        if self.drops_space:
+            return part.encode()
+        return part[1:] if part[:1] == " " else part if part[:1] == "\n" else None
 
 
 _open: dict[str, WordCachedTokenizer] = {}
