@@ -61,9 +61,18 @@ def range_label(col: Column, start: int, end: int, every: int = 1, prefix: str =
     return F.when(inside, F.concat(F.lit(prefix), lo.cast("bigint").cast("string"))).otherwise(F.lit(default))
 
 
+def gathered(df: DataFrame, labels: list[str]) -> DataFrame:
+    """Bring rows of one folder together, so that a write leaves few files in each.
+
+    Spark splits a folder that holds much of the data over several tasks, and
+    joins small ones.
+    """
+    return df.hint("rebalance", *[F.col(c) for c in labels])
+
+
 def write_partitioned(wh: Warehouse, key, df: DataFrame, labels: list[str], run_id: int = 1) -> DataFrame:
     """Write ``df`` partitioned by its label columns; returns rows per label combination read back."""
-    staged = wh.stage(run_id, key, df, partition_by=labels)
+    staged = wh.stage(run_id, key, gathered(df, labels), partition_by=labels)
     wh.publish(run_id, staged)
     return wh.read(key).groupBy(*labels).agg(F.count(F.lit(1)).alias("rows"))
 
@@ -77,7 +86,7 @@ def partition_by_range(spark: SparkSession, folder: str, column: str = "recorded
                        start: date = date(2024, 1, 1), end: date = date(2027, 1, 1), root: str | None = None) -> DataFrame:
     """Route usage rows to monthly range leaves with a default leaf; rows per leaf."""
     snap = Snapshot(spark, folder)
-    rows = table_rows(snap, USAGE, keep=())
+    rows = table_rows(snap, USAGE, keep=(), strict=True)
     labeled = rows.withColumn("leaf", monthly_range_label(F.col(column), start, end))
     counts = write_partitioned(_warehouse(spark, "partition_by_range", root), ("billing", "public", "usage_by_month"),
                                labeled, ["leaf"])
@@ -93,7 +102,7 @@ def partition_by_list(spark: SparkSession, folder: str, column: str = "region",
     """Route subscriber rows to list leaves by exact values, with a default leaf; rows per leaf."""
     lists = REGION_LISTS if lists is None else lists
     snap = Snapshot(spark, folder)
-    rows = table_rows(snap, SUBSCRIBERS, keep=())
+    rows = table_rows(snap, SUBSCRIBERS, keep=(), strict=True)
     labeled = rows.withColumn("leaf", list_label(F.col(column), lists))
     counts = write_partitioned(_warehouse(spark, "partition_by_list", root), ("crm", "public", "subscribers_by_region"),
                                labeled, ["leaf"])
@@ -108,7 +117,7 @@ def subpartition_two_level(spark: SparkSession, folder: str, start: int = 2022,
     """Two-level tree: range on year, then the same status lists under every year leaf."""
     lists = STATUS_LISTS if lists is None else lists
     snap = Snapshot(spark, folder)
-    rows = table_rows(snap, USAGE, keep=())
+    rows = table_rows(snap, USAGE, keep=(), strict=True)
     labeled = rows.withColumns({"l1": range_label(F.col("year"), start, end),
                                 "l2": list_label(F.col("status"), lists, default="other")})
     counts = write_partitioned(_warehouse(spark, "subpartition_two_level", root), ("billing", "public", "usage_tree"),
@@ -131,14 +140,14 @@ def distribute(df: DataFrame, keys: list[str] | None, n: int, label: str = "buck
     if not keys:
         # Round-robin repartitioning (Spark sorts first, so retries are stable).
         return df.repartition(n).withColumn(label, F.spark_partition_id())
-    return df.withColumn(label, hash_bucket(keys, n).cast("int")).repartition(n, label)
+    return df.withColumn(label, hash_bucket(keys, n).cast("int")).transform(gathered, [label])
 
 
 def distribute_by_keys(spark: SparkSession, folder: str, key: str = "acct_id", buckets: int = 16,
                        root: str | None = None) -> DataFrame:
     """Lay usage rows out in hash buckets of ``key``; per bucket: rows, distinct keys, NULL-key rows."""
     snap = Snapshot(spark, folder)
-    rows = table_rows(snap, USAGE, keep=())
+    rows = table_rows(snap, USAGE, keep=(), strict=True)
     wh = _warehouse(spark, "distribute_by_keys", root)
     placed = distribute(rows, [key], buckets)
     wh.publish(1, wh.stage(1, ("billing", "public", "usage_bucketed"), placed, partition_by=["bucket"]))
@@ -154,8 +163,8 @@ def reshard_growing(spark: SparkSession, folder: str, shards: int = 12, root: st
     """Redistribute usage rows by their distribution key into more shards; rows and ids per shard."""
     snap = Snapshot(spark, folder)
     root_rel = snap.source.by_name(*USAGE)
-    keys = list(root_rel.dist_keys) or ["id"]
-    rows = table_rows(snap, USAGE, keep=())
+    keys = list(root_rel.dist_keys or ["id"])
+    rows = table_rows(snap, USAGE, keep=(), strict=True)
     wh = _warehouse(spark, "reshard_growing", root)
     placed = distribute(rows, keys, shards, label="shard")
     wh.publish(1, wh.stage(1, ("billing", "public", "usage"), placed, partition_by=["shard"]))
@@ -172,7 +181,7 @@ def reshard_shrinking(spark: SparkSession, folder: str, table=("billing", "publi
     """Shrink a randomly distributed table: source shard k goes whole to shard k mod n."""
     snap = Snapshot(spark, folder)
     rel = snap.source.by_name(*table)
-    rows = snap.decoded("source", [rel.rel_id], snap.source.exported_columns(rel.rel_id), keep=("seg_id",))
+    rows = snap.decoded("source", [rel.rel_id], snap.source.exported_columns(rel.rel_id), keep=("seg_id",), strict=True)
     placed = rows.withColumn("shard", F.pmod(F.col("seg_id"), F.lit(shards)).cast("int")).drop("seg_id")
     wh = _warehouse(spark, "reshard_shrinking", root)
     wh.publish(1, wh.stage(1, table, placed, partition_by=["shard"]))
@@ -181,21 +190,25 @@ def reshard_shrinking(spark: SparkSession, folder: str, table=("billing", "publi
     return grid.join(stats, "shard", "left").select("shard", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"))
 
 
+def aligned_rows(records: DataFrame, columns) -> DataFrame:
+    """Decoded rows with the ``shard`` that their records came from."""
+    return decode_records(records, columns, keep=("seg_id",), strict=True).withColumnRenamed("seg_id", "shard")
+
+
 def copy_aligned(spark: SparkSession, folder: str, table=("billing", "public", "t_ints_c"), shards: int = 8,
                  root: str | None = None) -> DataFrame:
     """Copy shard to shard into the same shard count: rows keep their shard, no redistribution.
 
-    The only exchange in the plan is the dedup of retried export lines; rows
-    are written under their own ``seg_id`` and never repartitioned by a key.
+    Retried export lines are removed first and the records stored; the copy
+    reads those and writes each row under its own ``seg_id`` without a shuffle.
     """
     snap = Snapshot(spark, folder)
     rel = snap.source.by_name(*table)
-    rows = snap.decoded("source", [rel.rel_id], snap.source.exported_columns(rel.rel_id), keep=("seg_id",))
-    placed = rows.withColumnRenamed("seg_id", "shard")
+    records = snap.records_source("source", [rel.rel_id])([rel.rel_id])
     wh = _warehouse(spark, "copy_aligned", root)
-    wh.publish(1, wh.stage(1, table, placed, partition_by=["shard"]))
+    wh.publish(1, wh.stage(1, table, aligned_rows(records, snap.source.exported_columns(rel.rel_id)), partition_by=["shard"]))
     dst = wh.read(table).groupBy("shard").agg(F.count(F.lit(1)).alias("dst_rows"))
-    src = snap.records("source", [rel.rel_id]).groupBy(F.col("seg_id").alias("shard")).agg(
+    src = records.groupBy(F.col("seg_id").alias("shard")).agg(
         F.count(F.lit(1)).alias("src_rows"))
     grid = spark.range(shards).select(F.col("id").cast("int").alias("shard"))
     return grid.join(src, "shard", "left").join(dst, "shard", "left").select(
@@ -220,7 +233,7 @@ def stored_positions(spark: SparkSession, path: str) -> DataFrame:
         offsets.append((r["_file"], total))
         total += r["count"]
     off = spark.createDataFrame(offsets or [("", 0)], "_file string, _offset bigint")
-    return df.join(F.broadcast(off), "_file").withColumn("pos", F.col("_offset") + F.col("_row") + 1) \
+    return df.join(off, "_file").withColumn("pos", F.col("_offset") + F.col("_row") + 1) \
         .drop("_file", "_row", "_offset")
 
 
@@ -229,7 +242,7 @@ def cluster_by_key(spark: SparkSession, folder: str, leaf=("billing", "public",
     """Rewrite a table so its stored order follows the key; rows with their stored position."""
     snap = Snapshot(spark, folder)
     rel = snap.source.by_name(*leaf)
-    rows = snap.decoded("source", [rel.rel_id], snap.source.exported_columns(rel.rel_id), keep=())
+    rows = snap.decoded("source", [rel.rel_id], snap.source.exported_columns(rel.rel_id), keep=(), strict=True)
     wh = _warehouse(spark, "cluster_by_key", root)
     wh.publish(1, wh.stage(1, leaf, cluster_by(rows, list(keys))))
     back = stored_positions(spark, wh.data_path(leaf))
@@ -259,9 +272,9 @@ def compact_small_tables(spark: SparkSession, folder: str, db: str = "billing",
 
     def one(item):
         t, _ = item
-        rows = decode_records(source([t.rel_id]), snap.source.exported_columns(t.rel_id), keep=())
+        rows = decode_records(source([t.rel_id]), snap.source.exported_columns(t.rel_id), keep=(), strict=True)
         single = is_small(t.est_rows, threshold)
-        staged = wh.stage(1, t.full_name, rows, coalesce=1 if single else None)
+        staged = wh.stage(1, t.full_name, rows, repartition=1 if single else None)
         wh.publish(1, staged)
         return (t.schema, t.name, t.est_rows, single, len(wh.files(t.full_name)), wh.read(t.full_name).count())
 
@@ -290,7 +303,7 @@ def export_compressed(spark: SparkSession, folder: str, db: str = "billing",
 
     def one(item):
         t, _ = item
-        rows = decode_records(source([t.rel_id]), snap.source.exported_columns(t.rel_id), keep=())
+        rows = decode_records(source([t.rel_id]), snap.source.exported_columns(t.rel_id), keep=(), strict=True)
         codec = "snappy" if is_small(t.est_rows, threshold) else "zstd"
         wh.publish(1, wh.stage(1, t.full_name, rows, compression=codec))
         return (t.schema, t.name, codec_of_files(wh.files(t.full_name)), wh.read(t.full_name).count())
@@ -312,7 +325,7 @@ def convert_storage_codec(spark: SparkSession, folder: str, root: str | None = N
     def one(t):
         src_codec = t.compress_type if t.compress_type not in (None, "", "none") else None
         dst_codec = CODEC_RULE.get(src_codec, "uncompressed") if src_codec else "uncompressed"
-        rows = decode_records(source([t.rel_id]), snap.source.exported_columns(t.rel_id), keep=())
+        rows = decode_records(source([t.rel_id]), snap.source.exported_columns(t.rel_id), keep=(), strict=True)
         wh.publish(1, wh.stage(1, t.full_name, rows, compression=dst_codec))
         written = codec_of_files(wh.files(t.full_name)) if wh.files(t.full_name) else dst_codec
         return (t.schema, t.name, src_codec, written, wh.read(t.full_name).count())

@@ -1,69 +1,21 @@
 """Exact global positions without a single-task window.
 
 A window over a whole table (``row_number() OVER (ORDER BY …)``) runs in one
-task.  Instead, rows are cut into ordered buckets whose bounds are fixed once
-from approximate quantiles (so two evaluations of the plan cannot disagree),
-each bucket's size is counted, prefix offsets are computed from those few
-counts, and rows are numbered inside their bucket only.
-
-The first order column must be numeric, date or timestamp (it is mapped to a
-double for bucketing; the exact order inside a bucket uses the real columns).
+task.  Instead, rows are range-partitioned on all order columns, sorted and
+stored; a row's position is then its place in its partition plus the rows of
+the partitions before it, and only those few counts are added up together.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = None
-# Bucket count grows with the row count (about this many rows per bucket),
-# between these limits; bucket lookup is a scan over the bounds, so the upper
-# limit keeps it cheap per row.
-ROWS_PER_BUCKET = 2_000_000
-MIN_BUCKETS, MAX_BUCKETS = 16, 512
-
-
-def bucket_count(df: DataFrame) -> int:
-    n = df.count()
-    return max(MIN_BUCKETS, min(MAX_BUCKETS, n // ROWS_PER_BUCKET + 1))
-
-
-def _bucket_key(c: Column, dtype: str) -> Column:
-    if dtype.startswith("timestamp"):
-        return F.unix_micros(c.cast("timestamp")).cast("double")
-    if dtype == "date":
-        return F.unix_date(c).cast("double")
-    return c.cast("double")
-
-
-def _bounds(df: DataFrame, key: Column, buckets: int) -> list[float]:
-    qs = [i / buckets for i in range(1, buckets)]
-    row = df.select(F.percentile_approx(key, qs, max(10_000, 20 * buckets)).alias("b")).first()
-    bounds = row["b"] if row and row["b"] else []
-    return sorted(set(float(b) for b in bounds if b is not None))
-
-
-def bucket_of(key: Column, bounds: list[float]) -> Column:
-    """Index of the bucket holding ``key``: the number of bounds strictly below it.
-
-    Built as a balanced CASE tree over the sorted bounds, so a row costs
-    log2(len(bounds)) comparisons.  NULL keys get a bucket of their own after
-    all others, so NULLs sort last (the database's default for ascending order).
-    """
-    def tree(lo: int, hi: int) -> Column:
-        # Buckets lo..hi remain; bound i separates bucket i from bucket i + 1.
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(key > F.lit(bounds[mid]), tree(mid + 1, hi)).otherwise(tree(lo, mid))
-
-    if not bounds:
-        return F.when(key.isNull(), F.lit(1)).otherwise(F.lit(0))
-    return F.when(key.isNull(), F.lit(len(bounds) + 1)).otherwise(tree(0, len(bounds)))
+from ..session import cut
 
 
 def with_positions(df: DataFrame, order_cols: list[str], partition_cols: list[str] | None = None,
-                   weight_col: str | None = None, out: str = "pos", buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                   weight_col: str | None = None, out: str = "pos") -> DataFrame:
     """Add ``out``: the 1-based position of each row in ``order_cols`` order (ascending, NULLs last).
 
     With ``partition_cols`` positions restart per partition key.  With
@@ -71,37 +23,37 @@ def with_positions(df: DataFrame, order_cols: list[str], partition_cols: list[st
     position of the last of them (a cumulative count).  The order should be
     total for positions to be deterministic.
     """
-    partition_cols = partition_cols or []
-    first = order_cols[0]
-    dtype = dict(df.dtypes)[first]
-    key = _bucket_key(F.col(first), dtype)
-    bounds = _bounds(df, key, buckets or bucket_count(df))
-    b = df.withColumn("_bucket", bucket_of(key, bounds))
-    w = F.col(weight_col) if weight_col else F.lit(1)
-    sizes = b.groupBy(*partition_cols, "_bucket").agg(F.sum(w).alias("_n"))
-    # Prefix offsets per partition key: one row per (partition key, bucket).
-    ow = Window.partitionBy(*partition_cols).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_n").over(ow), F.lit(0))).drop("_n")
-    inner = Window.partitionBy(*partition_cols, "_bucket").orderBy(*[F.col(c).asc_nulls_last() for c in order_cols])
+    keys = partition_cols or []
+    order = [F.col(c).asc_nulls_last() for c in [*keys, *order_cols]]
+    stored = cut(df.repartitionByRange(*order).sortWithinPartitions(*order))
+    # The id counts a partition's rows in its lower 33 bits.
+    placed = stored.withColumn("_id", F.monotonically_increasing_id()).withColumn("_part", F.shiftright("_id", 33))
+    group = ["_part", *keys]
     if weight_col:
-        local = F.sum(w).over(inner.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        w = Window.partitionBy(*group).orderBy("_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        placed = placed.withColumn("_local", F.sum(weight_col).over(w))
+        sizes = placed.groupBy(*group).agg(F.max("_local").alias("_n"), F.lit(0).cast("bigint").alias("_first"))
     else:
-        local = F.row_number().over(inner)
-    numbered = b.withColumn("_local", local)
-    return (numbered.join(offsets, [*partition_cols, "_bucket"], "inner")
-            .withColumn(out, (F.col("_offset") + F.col("_local")).cast("bigint"))
-            .drop("_bucket", "_offset", "_local"))
-
-
-def values_at_positions(values: DataFrame, col: str, positions: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+        placed = placed.withColumn("_local", F.col("_id"))
+        sizes = placed.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"), (F.min("_id") - 1).alias("_first"))
+    before = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(F.col("_part").alias("_p"), *[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)],
+                           (F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_first")).alias("_offset"))
+    same = F.col("_part") == F.col("_p")
+    for i, k in enumerate(keys):
+        same &= F.col(k).eqNullSafe(F.col(f"_k{i}"))
+    return placed.join(offsets, same).withColumn(out, (F.col("_offset") + F.col("_local")).cast("bigint")) \
+        .select(*df.columns, out)
+
+
+def values_at_positions(values: DataFrame, col: str, positions: DataFrame) -> DataFrame:
     """For each target position ``p`` in ``positions(k, p)``, the value at 1-based ``p``.
 
     Equal values are first collapsed into ``(value, count)``, so a value held by
-    a third of the rows is one row, and positions are cumulative counts.
+    a third of the rows is one row, and positions are cumulative counts.  The
+    targets, one for each bound asked for, are sent to every task.
     """
-    from ..session import cut
-
-    counts = cut(values.groupBy(col).agg(F.count(F.lit(1)).alias("_c")))
-    ranked = with_positions(counts, [col], weight_col="_c", out="_cum", buckets=buckets)
+    counts = values.groupBy(col).agg(F.count(F.lit(1)).alias("_c"))
+    ranked = with_positions(counts, [col], weight_col="_c", out="_cum")
     cond = (F.col("p") <= F.col("_cum")) & (F.col("p") > F.col("_cum") - F.col("_c"))
-    return positions.join(ranked, cond, "inner").select("k", "p", col)
+    return ranked.join(F.broadcast(positions), cond).select("k", "p", col)

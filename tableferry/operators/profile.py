@@ -25,13 +25,13 @@ SUBSCRIBERS = ("crm", "public", "subscribers")
 
 
 def table_rows(snap: Snapshot, table, text: bool = False, keep=("rel_id", "seg_id", "line_no"),
-               columns: list[Attribute] | None = None) -> DataFrame:
+               columns: list[Attribute] | None = None, strict: bool = False) -> DataFrame:
     """Rows of a source table (all leaves of a partitioned one), decoded by position."""
     cat = snap.source
     rel = cat.by_name(*table)
     cols = columns or cat.exported_columns(rel.rel_id)
     ids = [r.rel_id for r in cat.leaves(rel.rel_id)]
-    return snap.decoded("source", ids, cols, keep=keep) if not text else \
+    return snap.decoded("source", ids, cols, keep=keep, strict=strict) if not text else \
         _text_rows(snap, ids, cols, keep)
 
 
@@ -166,7 +166,7 @@ def order_correlation(spark: SparkSession, folder: str,
     rows = snap.decoded("source", [rel.rel_id], cols, keep=("seg_id", "line_no"))
     parts = []
     for name in columns:
-        base = cut(rows.select("seg_id", "line_no", F.col(name).alias("v")).filter(F.col("v").isNotNull()))
+        base = rows.select("seg_id", "line_no", F.col(name).alias("v")).filter(F.col("v").isNotNull())
         ranked = with_positions(base, ["line_no"], ["seg_id"], out="storage_rank")
         ranked = with_positions(ranked, ["v", "line_no"], ["seg_id"], out="value_rank")
         parts.append(ranked.groupBy("seg_id").agg(
@@ -224,8 +224,8 @@ def profile_database(spark: SparkSession, folder: str, dbs=("billing", "crm")) -
     """Rows, nulls and distinct field texts of every column of every user table, in one job.
 
     Records of all tables are split into at most ``max columns`` fields and
-    exploded to ``(rel_id, attnum, value)``; a broadcast join with the catalog's
-    column list names them (the catalog is size-checked when read).
+    exploded to ``(rel_id, attnum, value)``; a join with the catalog's column list
+    names them.
     """
     snap = Snapshot(spark, folder)
     cat = snap.source
@@ -238,7 +238,7 @@ def profile_database(spark: SparkSession, folder: str, dbs=("billing", "crm")) -
     recs = snap.records("source", [t.rel_id for t in tables])
     exploded = recs.select("rel_id", F.posexplode(fields_array(F.col("rec"), width)).alias("pos0", "value")) \
         .select("rel_id", (F.col("pos0") + 1).alias("pos"), "value")
-    named = exploded.join(F.broadcast(attrs), ["rel_id", "pos"], "inner")
+    named = exploded.join(attrs, ["rel_id", "pos"], "inner")
     per_value = named.groupBy("rel_id", "pos", "value").agg(F.count(F.lit(1)).alias("n"))
     stats = per_value.groupBy("rel_id", "pos").agg(
         F.sum("n").alias("rows"), F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).alias("nulls"),

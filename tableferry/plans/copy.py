@@ -6,8 +6,9 @@ and copies the tables concurrently from a small thread pool.  Each table:
 
 1. is skipped (``empty_source``) when the source has no rows; the
    destination keeps its rows;
-2. fails when the destination is missing and may not be created, or when the
-   column counts differ;
+2. fails when the destination is missing and may not be created (missing
+   tables, empty ones too, are created before the first load together with the
+   partitioned tables above them), or when the column counts differ;
 3. is decoded by position into the destination's types, and written to
    staging while the rows and the rows that do not fit are counted;
 4. is published only when nothing failed to convert and the staged row count,
@@ -30,7 +31,8 @@ from pyspark.sql import functions as F
 from .. import session
 from ..functions.checksum import ZERO_XOR, md5_xor, row_text
 from ..sources.snapshot import Attribute, Relation, Snapshot, decode_records
-from .destination import Destination, spark_schema
+from .destination import Destination, spark_schema, table_properties
+from .ledger import NAME_KEY, append_lines, tables_to_rerun
 from .warehouse import Warehouse
 
 Key = tuple[str, str, str]
@@ -85,7 +87,7 @@ class CopyRun:
         self.run_id = run_id if run_id is not None else new_run_id()
         self.jobs = jobs
         self.started_at = datetime.now(timezone.utc).replace(tzinfo=None)
-        self.wh.recover()
+        self.wh.recover(self.run_id)
         self.store = None
 
     # ---- counting -------------------------------------------------------
@@ -108,16 +110,30 @@ class CopyRun:
         return self.snap.records("source", [rel_id])
 
     # ---- one table ------------------------------------------------------
-    def target_columns(self, task: CopyTask) -> list[Attribute] | None:
-        return self.dest.columns(task.dst)
+    def create_missing_tables(self, tasks: list[CopyTask]) -> None:
+        """Define the destination tables that do not exist yet, as at the source.
 
-    def create_table(self, task: CopyTask) -> list[Attribute]:
-        cols = self.snap.source.definition_of(task.src)
-        props = {"dist_policy": task.src.dist_policy, "dist_keys": list(task.src.dist_keys),
-                 "storage": task.src.storage, "tablespace": task.src.tablespace}
-        props.update(task.properties)
-        self.wh.create(task.dst, spark_schema(cols), properties=props)
-        return cols
+        A partition copied under its own name also gets the partitioned tables
+        above it, with their keys and bounds.
+        """
+        cat = self.snap.source
+        wanted: dict[Key, tuple[Relation, dict]] = {}
+        for t in tasks:
+            if t.skip_reason or not t.create_missing:
+                continue
+            wanted.setdefault(t.dst, (t.src, t.properties))
+            node = t.src
+            while t.dst[2] == t.src.name and cat.is_partition(node):
+                node = cat.relations[node.parent_id]
+                wanted.setdefault((*t.dst[:2], node.name), (node, {}))
+
+        def create(item):
+            key, (src, properties) = item
+            if self.dest.columns(key) is None:
+                self.wh.create(key, spark_schema(cat.definition_of(src)),
+                               properties=table_properties(cat, src) | properties)
+
+        session.run_concurrently(create, wanted.items(), self.jobs)
 
     def copy_one(self, task: CopyTask, rows_sent: int) -> Outcome:
         if task.skip_reason:
@@ -130,11 +146,9 @@ class CopyRun:
             return Outcome(task, "failed", f"{type(exc).__name__}: {str(exc).splitlines()[0][:500]}", rows_sent, 0)
 
     def _load(self, task: CopyTask, rows_sent: int) -> Outcome:
-        cols = self.target_columns(task)
+        cols = self.dest.columns(task.dst)
         if cols is None:
-            if not task.create_missing:
-                return Outcome(task, "failed", "destination table does not exist", rows_sent, 0)
-            cols = self.create_table(task)
+            return Outcome(task, "failed", "destination table does not exist", rows_sent, 0)
         target = [c for c in cols if not c.generated_expr]
         src_cols = self.snap.source.exported_columns(task.src.rel_id) or \
             [c for c in self.snap.source.definition_of(task.src) if not c.generated_expr]
@@ -163,6 +177,7 @@ class CopyRun:
 
     # ---- many tables ----------------------------------------------------
     def run(self, tasks: list[CopyTask]) -> list[Outcome]:
+        self.create_missing_tables(tasks)
         counts = self.prepare([t.src for t in tasks])
         # Largest first, so the long copies start early.
         order = sorted(tasks, key=lambda t: -counts.get(t.src.rel_id, 0))
@@ -175,10 +190,9 @@ class CopyRun:
 
     def write_ledger(self, outcomes: list[Outcome]) -> None:
         now = datetime.now(timezone.utc).replace(tzinfo=None)
-        rows = [(self.run_id, self.started_at, self.mode, *o.row(), now) for o in outcomes]
-        schema = "run_id bigint, started_at timestamp_ntz, mode string, " + LEDGER_COLUMNS + ", finished_at timestamp_ntz"
-        df = self.spark.createDataFrame(rows, schema)
-        df.coalesce(1).write.mode("append").parquet(f"{self.wh.root}/ledger")
+        append_lines(self.spark, self.wh.root, [
+            (self.run_id, self.started_at, self.mode, *o.row(), now, o.task.src.mod_count, o.task.src.last_ddl_at)
+            for o in outcomes])
 
     def ledger_frame(self, outcomes: list[Outcome]) -> DataFrame:
         return self.spark.createDataFrame([o.row() for o in outcomes], LEDGER_COLUMNS)
@@ -204,6 +218,16 @@ def same_name_tasks(rels, db_map=None, schema_map=None, create_missing=True) ->
                      create_missing=create_missing) for r in rels]
 
 
+def create_schemas(cat, wh: Warehouse, databases, db_map=None) -> None:
+    """Create the databases with all their schemas, also those without tables."""
+    db_map = db_map or {}
+    schemas = sorted({(r.db, r.schema) for r in cat.relations.values() if r.is_user_object and r.db in databases})
+    for db in sorted(databases):
+        wh.create_namespace((db_map.get(db, db),))
+    for db, schema in schemas:
+        wh.create_namespace((db_map.get(db, db), schema))
+
+
 def run_copy(spark, folder, tasks_fn, mode="truncate", run_id=None, root=None, job="copy"):
     snap = Snapshot(spark, folder)
     wh = open_warehouse(spark, job, root)
@@ -217,8 +241,13 @@ def run_copy(spark, folder, tasks_fn, mode="truncate", run_id=None, root=None, j
 
 def copy_database_full(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Copy every user table of every source database, creating what is missing (truncate mode)."""
-    run, outcomes = run_copy(spark, folder, lambda snap, r: same_name_tasks(snap.source.user_tables()),
-                             root=root, job="copy_database_full")
+
+    def tasks(snap, run):
+        tables = snap.source.user_tables()
+        create_schemas(snap.source, run.wh, {r.db for r in tables})
+        return same_name_tasks(tables)
+
+    run, outcomes = run_copy(spark, folder, tasks, root=root, job="copy_database_full")
     return run.ledger_frame(outcomes)
 
 
@@ -232,11 +261,7 @@ def copy_databases_mapped(spark: SparkSession, folder: str, databases=("billing"
         missing = [d for d in databases if d not in known]
         if missing:
             raise ValueError(f"unknown source databases: {missing}")
-        for db in databases:
-            target = mapping.get(db, db)
-            run.wh.create_namespace((target,))
-            for schema in sorted({r.schema for r in snap.source.user_tables([db])}):
-                run.wh.create_namespace((target, schema))
+        create_schemas(snap.source, run.wh, databases, mapping)
         return same_name_tasks(snap.source.user_tables(databases), db_map=mapping)
 
     run, outcomes = run_copy(spark, folder, tasks, root=root, job="copy_databases_mapped")
@@ -325,7 +350,19 @@ def copy_data_only(spark: SparkSession, folder: str, dbs=("billing", "crm"), roo
     return run.ledger_frame(outcomes)
 
 
-def skip_reasons(snap: Snapshot, dest: Destination, rels: list[Relation]) -> dict[int, str]:
+def append_databases(spark: SparkSession, folder: str, databases=("billing", "crm"), run_id: int | None = None,
+                     root: str | None = None) -> DataFrame:
+    """Add every table's source rows to its destination's rows; the ledger with the rows there afterwards.
+
+    Running again under the same ``run_id`` adds nothing; a new run appends again.
+    """
+    run, outcomes = run_copy(spark, folder, lambda snap, r: same_name_tasks(snap.source.user_tables(databases)),
+                             mode="append", run_id=run_id, root=root, job="append_databases")
+    after = run.dest.row_counts([o.task.dst for o in outcomes])
+    return spark.createDataFrame([(*o.row(), n) for o, n in zip(outcomes, after)], LEDGER_COLUMNS + ", rows_after bigint")
+
+
+def skip_reasons(snap: Snapshot, dest: Destination, tasks: list[CopyTask]) -> dict[int, str]:
     """Skip reason per source table whose destination exists (by name only).
 
     A leaf whose destination root exists skips the whole tree (``root_exists``);
@@ -333,12 +370,12 @@ def skip_reasons(snap: Snapshot, dest: Destination, rels: list[Relation]) -> dic
     existing table is ``exists``.  One reason each, in that priority order.
     """
     out = {}
-    for r in rels:
-        reasons = set()
-        leaf_exists = dest.exists(r.full_name)
+    for t in tasks:
+        r, reasons = t.src, set()
+        leaf_exists = dest.exists(t.dst)
         if r.kind != "p" and snap.source.is_partition(r):
             root = snap.source.root_of(r.rel_id)
-            root_exists = dest.exists(root.full_name)
+            root_exists = dest.exists((*t.dst[:2], root.name))
             if root_exists:
                 reasons.add("root_exists")
             if leaf_exists and not root_exists:
@@ -352,21 +389,42 @@ def skip_reasons(snap: Snapshot, dest: Destination, rels: list[Relation]) -> dic
     return out
 
 
+def skipping_existing(snap: Snapshot, run: CopyRun, tasks: list[CopyTask]) -> list[CopyTask]:
+    """The tasks, those whose destination exists marked to be skipped."""
+    reasons = skip_reasons(snap, run.dest, tasks)
+    for t in tasks:
+        t.skip_reason = reasons.get(t.src.rel_id)
+    return tasks
+
+
 def copy_skip_existing(spark: SparkSession, folder: str, dbs=("billing", "crm"), root: str | None = None) -> DataFrame:
     """Copy user tables but skip every destination that already exists, with one reason each."""
-
-    def tasks(snap, run):
-        rels = snap.source.user_tables(dbs)
-        reasons = skip_reasons(snap, run.dest, rels)
-        ts = same_name_tasks(rels)
-        for t in ts:
-            t.skip_reason = reasons.get(t.src.rel_id)
-        return ts
-
-    run, outcomes = run_copy(spark, folder, tasks, root=root, job="copy_skip_existing")
+    run, outcomes = run_copy(
+        spark, folder, lambda snap, r: skipping_existing(snap, r, same_name_tasks(snap.source.user_tables(dbs))),
+        root=root, job="copy_skip_existing")
     return run.ledger_frame(outcomes)
 
 
+TOP_UP_TABLES = (("billing", "public", "usage"), ("billing", "public", "t_ints_b"), ("billing", "public", "t_empty"),
+                 ("billing", "ops", "audit_log"))
+
+
+def top_up_missing_tables(spark: SparkSession, folder: str, schema=("billing", "public"), tables=TOP_UP_TABLES,
+                          target: str = "ops_v2", root: str | None = None) -> DataFrame:
+    """Fill a schema from a whole source schema, then from a table list, leaving tables that exist as they are."""
+    snap = Snapshot(spark, folder)
+    wh = open_warehouse(spark, "top_up_missing_tables", root)
+    wh.create_namespace((schema[0], target))
+    whole = [r for r in snap.source.user_tables([schema[0]]) if r.schema == schema[1]]
+    listed = [r for r in expand_names(snap.source, tables) if r.is_user_table]
+    rows = []
+    for number, rels in enumerate((whole, listed), start=1):
+        run = CopyRun(spark, snap, wh)
+        tasks = same_name_tasks(rels, schema_map={r.schema: target for r in rels})
+        rows += [(number, *o.row()) for o in run.run(skipping_existing(snap, run, tasks))]
+    return spark.createDataFrame(rows, "run int, " + LEDGER_COLUMNS)
+
+
 def _rows_of(dest: Destination, key: Key, columns) -> DataFrame:
     df = dest.rows(key)
     return df.select(*columns)
@@ -423,17 +481,31 @@ def load_table_count(spark: SparkSession, folder: str,
         rel = snap.source.by_name(*t)
         cols = snap.source.exported_columns(rel.rel_id)
         wh.create(tuple(t), spark_schema(cols))
-        df = decode_records(snap.records("source", [rel.rel_id]), cols, keep=())
+        df = decode_records(snap.records("source", [rel.rel_id]), cols, keep=(), strict=True)
         staged = wh.stage(run_id, tuple(t), df)
         wh.publish(run_id, staged)
         out.append((t[2], staged.rows_written, wh.read(tuple(t)).count()))
     return spark.createDataFrame(out, "dst_name string, rows_written bigint, rows_read_back bigint")
 
 
+def resume_failed_run(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Copy all user tables but those whose latest outcome succeeded; the tables with that earlier outcome.
+
+    Swaps that earlier runs left half done are finished first, so no other run
+    may be working on the same warehouse.
+    """
+    snap = Snapshot(spark, folder)
+    wh = open_warehouse(spark, "resume_failed_run", root)
+    wh.recover()
+    # One row per table of the catalog.
+    found = tables_to_rerun(spark, snap).select("rel_id", *NAME_KEY, "last_status", "last_run_id").collect()
+    CopyRun(spark, snap, wh).run(same_name_tasks([snap.source.relations[r["rel_id"]] for r in found]))
+    return spark.createDataFrame([tuple(r)[1:] for r in found], "src_db string, src_schema string, src_name string, "
+                                                                "last_status string, last_run_id bigint")
+
+
 def retry_failed_until_done(spark: SparkSession, folder: str, attempts: int = 3, root: str | None = None) -> DataFrame:
     """Rerun what a resume would copy, retrying failures up to ``attempts`` times."""
-    from .ledger import tables_to_rerun
-
     snap = Snapshot(spark, folder)
     wh = open_warehouse(spark, "retry_failed_until_done", root)
     start = tables_to_rerun(spark, snap).select("rel_id").collect()

@@ -9,10 +9,10 @@ copy is the table.  Tables a job creates exist only in the warehouse.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..sources.snapshot import Attribute, Relation, Snapshot, decode_records
+from .. import session
+from ..sources.snapshot import Attribute, Catalog, Relation, Snapshot, decode_records
 from .warehouse import Warehouse
 
 Key = tuple[str, str, str]
@@ -45,6 +45,15 @@ def attributes_from_schema(schema_json: dict) -> list[Attribute]:
     return out
 
 
+def table_properties(cat: Catalog, rel: Relation) -> dict:
+    """What a definition keeps besides columns: kind, distribution, storage and place in a partition tree."""
+    parent = cat.relations.get(rel.parent_id)
+    return {"rel_kind": rel.kind, "dist_policy": rel.dist_policy, "dist_keys": rel.dist_keys, "storage": rel.storage,
+            "tablespace": rel.tablespace, "parent_name": parent.name if parent else None,
+            "part_strategy": rel.part_strategy, "part_key": rel.part_key, "bound_from": rel.bound_from,
+            "bound_to": rel.bound_to, "bound_values": rel.bound_values, "is_default": rel.is_default}
+
+
 class Destination:
     def __init__(self, snap: Snapshot, warehouse: Warehouse):
         self.snap = snap
@@ -57,12 +66,6 @@ class Destination:
     def exists(self, key: Key) -> bool:
         return self.relation(key) is not None or self.wh.has_table(key)
 
-    def namespace_exists(self, db: str, schema: str | None = None) -> bool:
-        for r in self.catalog.relations.values():
-            if r.db == db and (schema is None or r.schema == schema):
-                return True
-        return self.wh.fs.exists(f"{self.wh.root}/tables/{self.wh._rel((db,) if schema is None else (db, schema))}")
-
     def columns(self, key: Key) -> list[Attribute] | None:
         if self.wh.has_table(key):
             d = self.wh.definition(key)
@@ -80,19 +83,18 @@ class Destination:
         rel = self.relation(key)
         if rel is None:
             return {}
-        return {"dist_policy": rel.dist_policy, "dist_keys": list(rel.dist_keys), "tablespace": rel.tablespace,
-                "storage": rel.storage}
+        return table_properties(self.catalog, rel)
 
     def rows(self, key: Key) -> DataFrame | None:
-        """Current rows of a destination table, typed by its definition."""
+        """Current rows of a destination table, typed by its definition; None when there is no such table."""
         cols = self.columns(key)
         if self.wh.has_data(key):
             schema = spark_schema([c for c in cols if not c.generated_expr]) if cols else None
             return self.wh.read(key, schema=schema)
         rel = self.relation(key)
-        if rel is None:
-            return None
         exported = [c for c in (cols or []) if not c.generated_expr]
+        if rel is None:
+            return None if cols is None else self.snap.spark.createDataFrame([], spark_schema(exported))
         ids = [leaf.rel_id for leaf in self.catalog.leaves(rel.rel_id)]
         return decode_records(self.snap.records("dest", ids), exported, keep=())
 
@@ -100,6 +102,16 @@ class Destination:
         df = self.rows(key)
         return 0 if df is None else df.count()
 
+    def row_counts(self, keys: list[Key]) -> list[int]:
+        """Rows of several destination tables: one aggregation for those still in the record stream."""
+        leaves = {k: [x.rel_id for x in self.catalog.leaves(self.relation(k).rel_id)]
+                  for k in keys if not self.wh.has_data(k) and self.relation(k) is not None}
+        ids = sorted({i for v in leaves.values() for i in v})
+        streamed = {r["rel_id"]: r["count"] for r in
+                    self.snap.record_keys("dest", ids).groupBy("rel_id").count().collect()} if ids else {}
+        return session.run_concurrently(
+            lambda k: sum(streamed.get(i, 0) for i in leaves[k]) if k in leaves else self.row_count(k), keys)
+
     def adopt(self, run_id, key: Key) -> None:
         """Bring an existing table's current rows into the warehouse (before an append)."""
         if self.wh.has_data(key) or self.relation(key) is None:
@@ -109,11 +121,3 @@ class Destination:
         current = self.rows(key)
         staged = self.wh.stage(run_id, key, current)
         self.wh.publish(run_id, staged, mode="overwrite")
-
-
-def empty_frame(spark, columns: list[Attribute]) -> DataFrame:
-    return spark.createDataFrame([], spark_schema(columns))
-
-
-def typed_literal_null(a: Attribute):
-    return F.lit(None).cast(a.ctype.spark_type).alias(a.name)

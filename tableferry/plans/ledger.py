@@ -21,6 +21,11 @@ LEDGER_SCHEMA = (
 )
 
 
+def append_lines(spark: SparkSession, root: str, lines: list[tuple]) -> None:
+    """Add lines in ``LEDGER_SCHEMA`` order to the ledger of the warehouse at ``root``."""
+    spark.createDataFrame(lines, LEDGER_SCHEMA).coalesce(1).write.mode("append").parquet(f"{root}/ledger")
+
+
 def ledger_lines(ledger: DataFrame) -> DataFrame:
     """Ledger lines with exact repeats removed."""
     return ledger.dropDuplicates()
@@ -53,12 +58,6 @@ def tables_to_rerun(spark: SparkSession, snap: Snapshot, ledger: DataFrame | Non
             .filter(F.col("last_status").isNull() | (F.col("last_status") != "succeeded")))
 
 
-def resume_failed_run(spark: SparkSession, folder: str) -> DataFrame:
-    """The user tables a rerun must copy: all in scope but those whose latest outcome succeeded."""
-    snap = Snapshot(spark, folder)
-    return tables_to_rerun(spark, snap).select(*NAME_KEY, "last_status", F.col("last_run_id").cast("bigint"))
-
-
 def run_summary_per_database(spark: SparkSession, folder: str) -> DataFrame:
     """Per (run, source database): distinct tables succeeded, skipped and failed."""
     snap = Snapshot(spark, folder)

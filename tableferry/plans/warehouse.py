@@ -264,10 +264,16 @@ class Warehouse:
             self.fs.rename(f, dest)
         self.fs.write_text(marker, "")
 
-    def recover(self) -> int:
-        """Finish swaps that a crash interrupted; returns how many were finished."""
+    def recover(self, run_id=None) -> int:
+        """Finish swaps that a crash interrupted; returns how many were finished.
+
+        With ``run_id`` only that run's swaps: those of others may still be
+        under way.  Without it, no run may be working on this warehouse.
+        """
         done = 0
         for path in self.fs.list(f"{self.root}/intents"):
+            if run_id is not None and not path.rsplit("/", 1)[-1].startswith(f"{run_id}-"):
+                continue
             doc = json.loads(self.fs.read_text(path))
             self._swap(doc["source"], doc["target"], doc["trash"])
             self.fs.rename(path, path.replace("/intents/", "/intents-done/"))

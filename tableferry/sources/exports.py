@@ -72,7 +72,7 @@ def write_external_table(spark: SparkSession, folder: str, table=("billing", "ex
     rows = table_rows(snap, source, keep=()).select(*cols)
     loc = (rel.ext or {}).get("locations", ["export"])[0].split("://", 1)[-1].strip("/")
     out = f"{root or session.job_folder(spark, 'write_external_table')}/{loc}"
-    write_external(rows, out, list(rel.dist_keys))
+    write_external(rows, out, list(rel.dist_keys or []))
     schema = ", ".join(f"`{c}` string" for c in cols)
     back = (spark.read.schema(schema).option("multiLine", True).option("quote", '"').option("escape", '"')
             .csv(out).select(F.col(cols[3]).cast("bigint").alias(cols[3]), F.col("_metadata.file_path").alias("f")))

@@ -20,7 +20,6 @@ Formats:
 
 from __future__ import annotations
 
-import fnmatch
 import re
 
 import pandas as pd
@@ -222,19 +221,25 @@ def parse_text_format(files: DataFrame, columns, sep: str = "\t", encoding: str
     return lines.select("path", "line_no", "line", *values, ((F.size(parts) == len(columns)) & ok).alias("_ok"))
 
 
-def import_text_format(spark: SparkSession, folder: str, prefixes=USAGE_TEXT_PREFIXES) -> DataFrame:
-    """Typed rows of TEXT-format files (tab, ``\\N``, backslash escapes, LATIN1); rejects counted."""
+def import_text_format(spark: SparkSession, folder: str, prefixes=USAGE_TEXT_PREFIXES,
+                       root: str | None = None) -> DataFrame:
+    """Typed rows of TEXT-format files (tab, ``\\N``, backslash escapes, LATIN1).
+
+    The parsed lines are stored under ``root``; its table ``line_counts`` holds
+    each file's lines and rejected lines.
+    """
+    from .. import session
     from .snapshot import Snapshot
 
     files = latest_versions(under(Snapshot(spark, folder).table("landed_files"), list(prefixes)))
-    rows = parse_text_format(files, USAGE_TEXT_COLUMNS)
+    out = root or session.job_folder(spark, "import_text_format")
+    parse_text_format(files, USAGE_TEXT_COLUMNS).write.parquet(f"{out}/lines")
+    rows = spark.read.parquet(f"{out}/lines")
+    rows.groupBy("path").agg(F.count(F.lit(1)).alias("lines"), F.count_if(~F.col("_ok")).alias("rejected")) \
+        .write.parquet(f"{out}/line_counts")
     return rows.filter("_ok").select(*[n for n, _ in USAGE_TEXT_COLUMNS])
 
 
-def count_rejects(rows: DataFrame) -> int:
-    return rows.filter(~F.col("_ok")).count()
-
-
 EVENT_COLUMNS = [("acct_id", "bigint"), ("kind", "text"), ("at", "timestamp without time zone")]
 
 
@@ -317,10 +322,6 @@ def transcode_lines(files: DataFrame, encoding: str) -> DataFrame:
     return lines_of(file_text(files, encoding))
 
 
-def glob_filter(paths: list[str], pattern: str) -> list[str]:
-    return [p for p in paths if fnmatch.fnmatchcase(p, pattern)]
-
-
 def reject_limit_exceeded(rejected: int, total: int, limit: int | None, unit: str | None) -> bool:
     """Whether rejects exceed an external table's limit (ROWS, or PERCENT of lines read)."""
     if limit is None:
@@ -336,6 +337,7 @@ def load_with_reject_limit(spark: SparkSession, folder: str, table=("billing", "
 
     The lines are parsed once and cached as a checkpoint in the shared folder;
     the error log is always written, the accepted rows only when the limit holds.
+    The table ``<name>__loads`` reports the decision with the counts behind it.
     """
     from .. import session
     from ..plans.warehouse import Warehouse
@@ -350,11 +352,72 @@ def load_with_reject_limit(spark: SparkSession, folder: str, table=("billing", "
     log_key = (table[0], table[1], f"{table[2]}__errors")
     errors = parsed.filter(~F.col("_ok")).select("path", "line_no", F.col("rec").alias("raw_line"))
     wh.publish(1, wh.stage(1, log_key, errors))
-    if not reject_limit_exceeded(totals["bad"], totals["n"], spec.get("reject_limit"), spec.get("reject_unit")):
+    exceeded = reject_limit_exceeded(totals["bad"], totals["n"], spec.get("reject_limit"), spec.get("reject_unit"))
+    if not exceeded:
         wh.publish(1, wh.stage(1, tuple(table), parsed.filter("_ok").select(*[n for n, _ in cols])))
+    decision = spark.createDataFrame([(totals["n"], totals["bad"], "aborted" if exceeded else "loaded")],
+                                     "lines bigint, rejected bigint, status string")
+    wh.publish(1, wh.stage(1, (table[0], table[1], f"{table[2]}__loads"), decision))
     return wh.read(log_key).select("path", F.col("line_no").cast("bigint"), "raw_line")
 
 
+def parsed_external_lines(files: DataFrame, columns, spec: dict) -> DataFrame:
+    """``path``, ``line_no``, ``raw_line``, typed values and ``_ok``, by an external table's format options."""
+    encoding = spec.get("encoding") or "UTF-8"
+    if spec.get("widths"):
+        rows = parse_fixed_width(files, list(spec["widths"]), columns, encoding=encoding)
+    elif spec.get("record_delimiter"):
+        rows = parse_custom_records(files, spec["record_delimiter"], columns, encoding).withColumnRenamed("rec_no", "line_no")
+    elif spec["format"] == "text":
+        rows = parse_text_format(files, columns, sep=spec.get("delimiter") or "\t", encoding=encoding)
+    else:
+        quote = spec.get("quote") or '"'
+        rows = parse_export_csv(files, columns, spec.get("delimiter") or ",", quote, spec.get("escape") or quote, encoding)
+    raw = "rec" if "rec" in rows.columns else "line"
+    return rows.select("path", F.col("line_no").cast("bigint").alias("line_no"), F.col(raw).alias("raw_line"), "_ok",
+                       F.struct(*[n for n, _ in columns]).alias("row"))
+
+
+def load_external_tables(spark: SparkSession, folder: str, schema=("billing", "ext"), target: str = "feeds",
+                         root: str | None = None) -> DataFrame:
+    """Load a schema's readable external tables into ordinary tables, each within its own reject limit.
+
+    A table with more rejects than its limit, or with any when it has none,
+    stays empty; the others load.  Rejected lines are always written, to
+    ``<name>__errors``.
+    """
+    from .. import session
+    from ..plans.destination import spark_schema
+    from ..plans.warehouse import Warehouse
+    from .snapshot import Snapshot
+
+    snap = Snapshot(spark, folder)
+    cat = snap.source
+    base = root or session.job_folder(spark, "load_external_tables")
+    wh = Warehouse(spark, base)
+    wh.create_namespace((schema[0], target))
+    tables = sorted((r for r in cat.relations.values() if r.full_name[:2] == tuple(schema) and r.ext and not r.ext["writable"]),
+                    key=lambda r: r.rel_id)
+
+    def load(rel):
+        attributes = cat.columns(rel.rel_id)
+        chosen = latest_versions(matching(snap.table("landed_files"), rel.ext["locations"]))
+        lines = session.cut(parsed_external_lines(decompressed(chosen), [(a.name, a.type_text) for a in attributes], rel.ext))
+        n, rejected = lines.agg(F.count(F.lit(1)), F.count_if(~F.col("_ok"))).first()
+        n_files = matching(snap.table("landed_files"), rel.ext["locations"]).select("path").distinct().count()
+        key = (schema[0], target, rel.name)
+        wh.create(key, spark_schema(attributes))
+        errors = lines.filter(~F.col("_ok")).select("path", "line_no", "raw_line")
+        wh.publish(1, wh.stage(1, (*key[:2], f"{rel.name}__errors"), errors))
+        limit = rel.ext["reject_limit"] or 0
+        aborted = reject_limit_exceeded(rejected, n, limit, rel.ext["reject_unit"])
+        wh.publish(1, wh.stage(1, key, lines.filter(F.col("_ok") & F.lit(not aborted)).select("row.*")))
+        return rel.name, n_files, n - rejected, rejected, "aborted" if aborted else "loaded", wh.read(key).count()
+
+    return spark.createDataFrame(session.run_concurrently(load, tables), "table_name string, files bigint, accepted bigint, "
+                                                                        "rejected bigint, status string, rows_after bigint")
+
+
 def transcode_latin1(spark: SparkSession, folder: str, prefixes=USAGE_TEXT_PREFIXES, encoding: str = "LATIN1",
                      root: str | None = None) -> DataFrame:
     """Convert text files from their declared encoding to UTF-8, line by line, characters unchanged.

@@ -68,7 +68,7 @@ class Relation:
     bound_values: tuple[str, ...] | None = None
     is_default: bool | None = None
     dist_policy: str | None = None
-    dist_keys: tuple[str, ...] = ()
+    dist_keys: tuple[str, ...] | None = None
     storage: str | None = None
     compress_type: str | None = None
     compress_level: int | None = None
@@ -223,7 +223,7 @@ class Snapshot:
                 name=d["rel_name"], kind=d["rel_kind"], parent_id=d["parent_id"], part_level=d["part_level"],
                 part_strategy=d["part_strategy"], part_key=d["part_key"], bound_from=d["bound_from"],
                 bound_to=d["bound_to"], bound_values=_tuple(d["bound_values"]), is_default=d["is_default"],
-                dist_policy=d["dist_policy"], dist_keys=tuple(d["dist_keys"] or ()), storage=d["storage"],
+                dist_policy=d["dist_policy"], dist_keys=_tuple(d["dist_keys"]), storage=d["storage"],
                 compress_type=d["compress_type"], compress_level=d["compress_level"], tablespace=d["tablespace"],
                 est_rows=d["est_rows"], mod_count=d["mod_count"], last_ddl_at=d["last_ddl_at"],
                 view_sql=d["view_sql"], seq=d["seq"], ext=d["ext"], select_roles=_tuple(d["select_roles"]),
@@ -302,9 +302,9 @@ class Snapshot:
         return self.materialize(side, ids, folder or job_folder(self.spark, "records")).table
 
     def decoded(self, side: str, rel_ids, columns: list[Attribute], keep=("rel_id", "seg_id", "line_no"),
-                with_fits: bool = False) -> DataFrame:
+                with_fits: bool = False, strict: bool = False) -> DataFrame:
         """Records of ``rel_ids`` decoded by position into ``columns``' types."""
-        return decode_records(self.records(side, rel_ids), columns, keep=keep, with_fits=with_fits)
+        return decode_records(self.records(side, rel_ids), columns, keep=keep, with_fits=with_fits, strict=strict)
 
 
 class RecordStore:
@@ -328,7 +328,8 @@ class RecordStore:
 
 
 def decode_records(records: DataFrame, columns: list[Attribute], keep=("rel_id", "seg_id", "line_no"),
-                   with_fits: bool = False, text: bool = False, barrier: bool = True) -> DataFrame:
+                   with_fits: bool = False, text: bool = False, barrier: bool = True,
+                   strict: bool = False) -> DataFrame:
     """Split export records and convert field ``i`` to column ``i``'s type.
 
     ``text=True`` keeps the field texts as strings instead of converting them.
@@ -337,6 +338,8 @@ def decode_records(records: DataFrame, columns: list[Attribute], keep=("rel_id",
     the filter mentions); jobs that never filter decoded rows can turn it off.
     ``with_fits`` adds ``_nfields`` (field count), ``_fits`` (all fields convert
     and the count matches) and ``_bad`` (names of failing columns).
+    ``strict`` fails the job on a value that does not convert, so that no job
+    stores NULL in its place.
     """
     n = len(columns)
     # The parse runs inside a generator: filters on decoded values cannot be
@@ -356,6 +359,9 @@ def decode_records(records: DataFrame, columns: list[Attribute], keep=("rel_id",
             outs.append(v.alias(a.name))
             continue
         value, fits = convert(v, a.ctype)
+        if strict:
+            message = F.concat(F.lit(f"column {a.name} ({a.type_text}) cannot hold: "), F.substring(v, 1, 100))
+            value = F.when(fits, value).otherwise(F.raise_error(message).cast(a.ctype.spark_type))
         outs.append(value.alias(a.name))
         fit_flags.append((a.name, fits))
     cols = [F.col(k) for k in keep if k in records.columns] + outs

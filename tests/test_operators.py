@@ -20,7 +20,7 @@ def test_positions_are_a_permutation_in_order(spark):
     vals = [rnd.randint(0, 500) for _ in range(600)] + [42] * 300
     rows = [(i, v) for i, v in enumerate(vals)]
     df = spark.createDataFrame(rows, "id long, v long")
-    got = sorted((r["pos"], r["v"], r["id"]) for r in with_positions(df, ["v", "id"], buckets=8).collect())
+    got = sorted((r["pos"], r["v"], r["id"]) for r in with_positions(df, ["v", "id"]).collect())
     want = sorted(rows, key=lambda r: (r[1], r[0]))
     assert [p for p, _, _ in got] == list(range(1, len(rows) + 1))
     assert [(v, i) for _, v, i in got] == [(v, i) for i, v in want]
@@ -29,7 +29,7 @@ def test_positions_are_a_permutation_in_order(spark):
 def test_positions_restart_per_partition(spark):
     rows = [(s, n) for s in range(3) for n in range(50)]
     df = spark.createDataFrame(rows, "seg int, line long")
-    got = with_positions(df, ["line"], ["seg"], buckets=4).collect()
+    got = with_positions(df, ["line"], ["seg"]).collect()
     assert all(r["pos"] == r["line"] + 1 for r in got)
 
 
@@ -38,7 +38,7 @@ def test_values_at_positions_bruteforce(spark):
     df = spark.createDataFrame([(v,) for v in vals], "v long")
     n = len(vals)
     targets = spark.createDataFrame([(k, max(1, math.ceil(k * n / 10))) for k in range(11)], "k int, p long")
-    got = {r["k"]: r["v"] for r in values_at_positions(df, "v", targets, buckets=4).collect()}
+    got = {r["k"]: r["v"] for r in values_at_positions(df, "v", targets).collect()}
     s = sorted(vals)
     assert got == {k: s[max(1, math.ceil(k * n / 10)) - 1] for k in range(11)}
 
@@ -129,5 +129,5 @@ def test_sequence_cycle_wraps(spark):
 
 def test_positions_put_nulls_last(spark):
     df = spark.createDataFrame([(1, None), (2, 5), (3, None), (4, 1)], "id long, v long")
-    got = {r["id"]: r["pos"] for r in with_positions(df, ["v", "id"], buckets=2).collect()}
+    got = {r["id"]: r["pos"] for r in with_positions(df, ["v", "id"]).collect()}
     assert got == {4: 1, 2: 2, 1: 3, 3: 4}
