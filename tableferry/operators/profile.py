@@ -238,7 +238,8 @@ def profile_database(spark: SparkSession, folder: str, dbs=("billing", "crm")) -
     recs = snap.records("source", [t.rel_id for t in tables])
     exploded = recs.select("rel_id", F.posexplode(fields_array(F.col("rec"), width)).alias("pos0", "value")) \
         .select("rel_id", (F.col("pos0") + 1).alias("pos"), "value")
-    named = exploded.join(attrs, ["rel_id", "pos"], "inner")
+    # One short row for each column in the catalog.
+    named = exploded.join(F.broadcast(attrs), ["rel_id", "pos"], "inner")
     per_value = named.groupBy("rel_id", "pos", "value").agg(F.count(F.lit(1)).alias("n"))
     stats = per_value.groupBy("rel_id", "pos").agg(
         F.sum("n").alias("rows"), F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).alias("nulls"),

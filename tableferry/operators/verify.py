@@ -142,7 +142,8 @@ def _leaf_rows(snap: Snapshot, side: str, leaves: dict, columns) -> DataFrame:
         return None
     names = snap.spark.createDataFrame(list(ids.items()), "rel_id bigint, leaf_name string")
     rows = decode_records(snap.records(side, list(ids)), columns, keep=("rel_id",))
-    return rows.join(names, "rel_id").drop("rel_id")
+    # One short row for each leaf of one table, taken from the catalog.
+    return rows.join(F.broadcast(names), "rel_id").drop("rel_id")
 
 
 def keyed_diff(src: DataFrame, dst: DataFrame, keys: list[str], value_cols: list[str]) -> DataFrame:
