@@ -8,6 +8,11 @@ once: a table of costs for each (context, byte) seen, and for each context the
 cost of leaving it and the correction that exclusion makes one context further.
 
 A gram is a context and the byte after it in one integer, newest byte lowest.
+
+All that a gram's cost depends on lies in contexts with the same last bytes, or
+in contexts shorter than these.  So a trie can be cut by the last ``TAIL`` bytes
+of its contexts: each part, with the counts of all short grams, gives the costs
+that the whole trie would give.
 """
 
 from __future__ import annotations
@@ -23,6 +28,8 @@ EDGE = 255
 SYMBOLS = 256
 U = np.uint64
 PART = 1 << 20
+#: Bytes of a tail. There are at most 2^24 grams of so many bytes, whatever the corpus.
+TAIL = 3
 
 
 class Table:
@@ -86,12 +93,17 @@ def grams_of(data: np.ndarray, offsets: np.ndarray, order: int) -> np.ndarray:
 class ContextModel:
     """Costs of bytes under a trie of contexts up to ``order`` bytes."""
 
-    def __init__(self, grams: np.ndarray, counts: np.ndarray, order: int):
-        """``grams`` and ``counts`` are of the full order; shorter contexts are sums of them."""
-        self.order, self.levels = order, []
+    def __init__(self, grams: np.ndarray, counts: np.ndarray, order: int, short: tuple[np.ndarray, np.ndarray] | None = None):
+        """``grams`` and ``counts`` are of the full order; shorter contexts are sums of them.
+
+        With ``short``, the grams are those of some tails only, and ``short``
+        holds all grams of ``TAIL`` bytes with their counts.
+        """
+        self.order, self.levels, self.whole = order, [], short is None
         levels = [summed(grams.astype(np.uint64), counts.astype(np.float64))]
         for k in reversed(range(order)):
-            levels.append(summed(levels[-1][0] & U((1 << 8 * (k + 1)) - 1), levels[-1][1]))
+            keys, n = levels[-1] if self.whole or k != TAIL - 1 else (short[0].astype(np.uint64), short[1].astype(np.float64))
+            levels.append(summed(keys & U((1 << 8 * (k + 1)) - 1), n))
         shorter = None
         for k, (keys, n) in enumerate(reversed(levels)):
             new = np.flatnonzero(firsts(keys >> U(8)))
@@ -116,6 +128,12 @@ class ContextModel:
             self.levels.append(Level(tables[0], seen.astype(np.float32), tables[1], np.log10(sizes / (2 * total)).astype(np.float32), rest.astype(np.float32), leave_next.astype(np.float32)))
             shorter = {"grams": tables[0], "contexts": tables[1], "total": total, "n": n, "sizes": sizes}
 
+    def covers(self, grams: np.ndarray) -> np.ndarray:
+        """Whether the model has all that each gram's cost depends on."""
+        if self.whole:
+            return np.ones(len(grams), bool)
+        return self.levels[TAIL].contexts.find(grams >> U(8) & U((1 << 8 * TAIL) - 1)) >= 0
+
     def costs(self, grams: np.ndarray) -> np.ndarray:
         """log10 probability of each gram's last byte after the bytes before it."""
         parts = [self._costs(grams[k : k + PART]) for k in range(0, len(grams), PART)]

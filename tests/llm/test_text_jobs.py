@@ -153,6 +153,15 @@ def test_language_model_prefers_known_text(spark, docs, empty, texts):
     assert language_model.score_texts(odd, empty).where("score < 0").count() == 2 and language_model.score_texts(empty, docs).count() == 0
 
 
+def test_language_model_scores_alike_at_every_size(docs, monkeypatch):
+    score = lambda: {r["doc_id"]: r["score"] for r in language_model.score_texts(docs, docs.where("doc_id % 3 > 0")).collect()}
+    want = score()
+    for most in (1 << 12, 1):
+        monkeypatch.setattr(language_model, "MOST_GRAMS", most)
+        assert score() == pytest.approx(want)
+        monkeypatch.undo()
+
+
 def test_classifier_on_held_out_rows(spark, docs):
     # Invented labels: texts in capitals are bad.
     rng = random.Random(5)
