@@ -1,10 +1,11 @@
 """Finding personal data, and the words around it that give it away.
 
 Addresses and numbers are found by their form.  Taking them out is not enough
-where a word elsewhere in the corpus stands almost only beside one of them: who
-knows that word can look up the rest.  How much a word tells about an entity is
+where a word occurs almost only in documents that hold one of them: who knows
+that word can look up the rest.  How much a word tells about an entity is
 measured over all documents as the share of the entity's information that the
-two have in common, and words above a threshold are taken out as well.
+two have in common.  Words above a threshold are taken out as well, wherever
+they stand in a document that holds the entity.
 """
 
 from __future__ import annotations
@@ -32,8 +33,8 @@ DIGIT = re.compile("[0-9]")
 #: Words for the corpus counts: letters of any script, without digits and ASCII punctuation.
 WORD = re.compile("[A-Za-z\x80-\U0010ffff]+")
 LETTERS = np.array([chr(b).isalpha() or b >= 128 for b in range(256)])
-#: Characters read on each side of an entity, and the share of its information that a word may tell.
-NEAR, DISCLOSED = 60, 0.8
+#: The share of an entity's information that a word may tell.
+DISCLOSED = 0.8
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -80,16 +81,12 @@ def hashes_of(words: list[str]) -> np.ndarray:
     return word_hashes(np.frombuffer(b"".join(parts), np.uint8), ends - [len(p) for p in parts], ends, lower=True).view(np.int64)
 
 
-def words_near(text: str, spans: list[tuple[str, int, int]]) -> list[tuple[str, str, int, int]]:
-    """(entity, word, start, end) for whole words beside each span and outside all of them."""
-    near = []
-    for kind, start, end in spans:
-        low, high = max(0, start - NEAR), min(len(text), end + NEAR)
-        for m in WORD.finditer(text, low, high):
-            cut = m.start() == low > 0 or m.end() == high < len(text)
-            if not cut and not any(s < m.end() and m.start() < e for _, s, e in spans):
-                near.append((f"{kind}:{text[start:end]}", m[0], *m.span()))
-    return near
+def words_outside(text: str, spans: list[tuple[str, int, int]]) -> Iterator[re.Match]:
+    """Whole words that touch none of the spans."""
+    covered = bytearray(len(text))
+    for _, start, end in spans:
+        covered[start:end] = b"\1" * (end - start)
+    return (m for m in WORD.finditer(text) if covered.find(1, *m.span()) < 0)
 
 
 def row_key() -> Column:
@@ -97,26 +94,26 @@ def row_key() -> Column:
     return F.xxhash64("doc_id", "text")
 
 
-SCANNED = "doc_id bigint, key bigint, spans array<struct<kind: string, start: int, end: int>>, near array<struct<entity: bigint, term: bigint, start: int, end: int>>"
+SPANS = "array<struct<kind: string, start: int, end: int>>"
+SPAN_LISTS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
 
 
 def scan_entities(docs: DataFrame) -> DataFrame:
-    """Base spans of each document, and the hashed words beside them."""
+    """Base spans of each document, its hashed entities and, if it has any, its hashed words outside them."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kinds = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
-        nears = pa.list_(pa.struct([("entity", pa.int64()), ("term", pa.int64()), ("start", pa.int32()), ("end", pa.int32())]))
+        hashed = pa.list_(pa.int64())
         for batch in batches:
-            spans, near = [], []
+            spans, entities, terms = [], [], []
             for text in batch.column("text").to_pylist():
                 found = spans_of(text or "")
                 spans.append([dict(zip(("kind", "start", "end"), s, strict=True)) for s in found])
-                beside = words_near(text, found) if found else []
-                entities, terms = hashes_of([e for e, *_ in beside]), hashes_of([w for _, w, _, _ in beside])
-                near.append([{"entity": e, "term": t, "start": s, "end": z} for e, t, (_, _, s, z) in zip(entities.tolist(), terms.tolist(), beside, strict=True)])
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("key"), pa.array(spans, kinds), pa.array(near, nears)], names=["doc_id", "key", "spans", "near"])
+                entities.append(np.unique(hashes_of([f"{kind}:{text[start:end]}" for kind, start, end in found])))
+                terms.append(np.unique(hashes_of(list({m[0] for m in words_outside(text, found)} if found else []))))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("key"), pa.array(spans, SPAN_LISTS), pa.array(entities, hashed), pa.array(terms, hashed)], names=["doc_id", "key", "spans", "entities", "terms"])
 
-    return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), row_key().alias("key"), "text").mapInArrow(scan, SCANNED)
+    rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), row_key().alias("key"), "text")
+    return rows.mapInArrow(scan, f"doc_id bigint, key bigint, spans {SPANS}, entities array<bigint>, terms array<bigint>")
 
 
 def count_terms(docs: DataFrame) -> DataFrame:
@@ -139,19 +136,45 @@ def count_terms(docs: DataFrame) -> DataFrame:
 
 
 def disclosing_terms(docs: DataFrame, scanned: DataFrame, share: float = DISCLOSED) -> DataFrame:
-    """(entity, term) where the word tells at least ``share`` of the entity's information.
+    """(key, term) for each document and word where the word tells at least ``share`` of the information of an entity in it.
 
     With N rows, an entity in e of them carries log2(N / e) bits.  A word in t
-    rows, b of them beside the entity, tells log2(b * N / (e * t)) of these.  One
-    row alone is no evidence, so b is 2 or more.
+    rows, b of them with the entity, tells log2(b * N / (e * t)) of these.  One
+    row alone is no evidence, so b is 2 or more.  As b is at most e, a word in
+    more than e * (N / e) ** (1 - share) rows tells too little, and is not paired.
     """
-    near = scanned.select("key", F.explode("near").alias("w")).select("key", "w.entity", "w.term").distinct()
-    both = written(near.groupBy("entity", "term").agg(F.count("*").alias("both")).where("both > 1"), "near-terms")
-    entities = near.select("key", "entity").distinct().groupBy("entity").agg(F.count("*").alias("of_entity"))
-    terms = count_terms(docs).join(both.select("term").distinct(), "term").groupBy("term").agg(F.sum("n").alias("of_term"))
     rows = float(max(1, scanned.count()))
+    held = scanned.where(F.size("entities") > 0).select("key", "entities", "terms").dropDuplicates(["key"])
+    entities = held.select("key", F.explode("entities").alias("entity"))
+    entities = written(entities.join(entities.groupBy("entity").agg(F.count("*").alias("of_entity")).where("of_entity > 1"), "entity"), "entity-rows")
+    # The small margin keeps rounding from dropping a word at the limit.
+    most = 1.000001 * F.col("of_entity") * F.pow(rows / F.col("of_entity"), F.lit(1 - share))
+    limits = entities.groupBy("key").agg(F.max(most).alias("most"))
+    words = held.join(limits, "key").select("key", "most", F.explode("terms").alias("term"))
+    counts = count_terms(docs).groupBy("term").agg(F.sum("n").alias("of_term")).where("of_term > 1")
+    words = written(words.join(counts, "term").where(F.col("of_term") <= F.col("most")).select("key", "term", "of_term"), "term-rows")
+    pairs = written(entities.join(words, "key").where(F.col("of_term") <= most), "entity-terms")
     told = F.log2(F.col("both") * rows / (F.col("of_entity") * F.col("of_term")))
-    return both.join(entities, "entity").join(terms, "term").where((told > 0) & (told >= share * F.log2(rows / F.col("of_entity")))).select("entity", "term")
+    both = pairs.groupBy("entity", "term", "of_entity", "of_term").agg(F.count("*").alias("both")).where("both > 1")
+    disclosing = both.where((told > 0) & (told >= share * F.log2(rows / F.col("of_entity")))).select("entity", "term")
+    return pairs.join(disclosing, ["entity", "term"], "left_semi").select("key", "term").distinct()
+
+
+def find_terms(docs: DataFrame, scanned: DataFrame, told: DataFrame) -> DataFrame:
+    """(key, found): every place of the words in ``told`` in their documents."""
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for text, spans, terms in zip(*(batch.column(c).to_pylist() for c in ("text", "spans", "terms")), strict=True):
+                words = list(words_outside(text, [(s["kind"], s["start"], s["end"]) for s in spans]))
+                hit = np.isin(hashes_of([m[0] for m in words]), terms)
+                found.append([{"kind": "term", "start": words[k].start(), "end": words[k].end()} for k in np.flatnonzero(hit)])
+            yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(found, SPAN_LISTS)], names=["key", "found"])
+
+    wanted = told.groupBy("key").agg(F.collect_list("term").alias("terms")).join(scanned.select("key", "spans").dropDuplicates(["key"]), "key")
+    texts = docs.select(row_key().alias("key"), "text").join(written(wanted, "told-terms"), "key")
+    return texts.mapInArrow(scan, f"key bigint, found {SPANS}").dropDuplicates(["key"])
 
 
 def find_personal_data(docs: DataFrame, share: float = DISCLOSED) -> DataFrame:
@@ -162,9 +185,8 @@ def find_personal_data(docs: DataFrame, share: float = DISCLOSED) -> DataFrame:
     none.  Repeated rows have the same spans and count once as evidence.
     """
     scanned = written(scan_entities(docs), "entities")
-    told = scanned.select("key", F.explode("near").alias("w")).select("key", "w.*").join(disclosing_terms(docs, scanned, share), ["entity", "term"])
-    terms = told.groupBy("key").agg(F.array_sort(F.collect_set(F.struct(F.lit("term").alias("kind"), "start", "end"))).alias("terms"))
-    return scanned.join(terms, "key", "left").select("doc_id", "key", F.when(F.col("terms").isNull(), F.col("spans")).otherwise(F.concat("spans", "terms")).alias("spans"))
+    terms = written(find_terms(docs, scanned, disclosing_terms(docs, scanned, share)), "term-spans")
+    return scanned.join(terms, "key", "left").select("doc_id", "key", F.when(F.col("found").isNull(), F.col("spans")).otherwise(F.concat("spans", "found")).alias("spans"))
 
 
 def without(text: str, spans: list[dict]) -> str:

@@ -138,6 +138,15 @@ def test_personal_data_and_what_discloses_it(spark, empty):
     assert personal_data.find_personal_data(empty).count() == 0 and personal_data.redact(empty).columns == empty.columns
 
 
+def test_disclosing_words_are_found_in_the_whole_text(spark):
+    # Made-up letters and an invented address for the test.
+    far = "and so on " * 30
+    rows = [(i, f"Quixotry writes {far} to ann.lee@mail.example.com {far} yours quixotry") for i in (1, 2)] + [(i, f"to write {far} yours") for i in range(3, 60)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    clean = {r["doc_id"]: r["text"] for r in personal_data.redact(docs).collect()}
+    assert clean[1] == clean[2] == f"<TERM> <TERM> {far} to <EMAIL> {far} yours <TERM>" and clean[3] == rows[2][1]
+
+
 def test_language_model_prefers_known_text(spark, docs, empty, texts):
     rows = {r["doc_id"]: r for r in language_model.score_texts(docs, docs).collect()}
     counts = Counter(w for t in texts.values() for w in [*re.sub("[A-Z]", lambda m: m[0].lower(), t or "").encode().split(), None])
