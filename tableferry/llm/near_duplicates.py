@@ -24,8 +24,9 @@ from tableferry.llm.workspace import written
 #: Sets that are 80% alike agree in none of 36 bands of 5 bins with a probability below 1 in a million.
 BANDS, ROWS = 36, 5
 WORDS = -(-BANDS * ROWS // 64)
-#: Bits of two sketches that may differ: five standard deviations above what sets 80% alike have.
-APART = 40
+#: Bits of two sketches that may differ: five standard deviations above what sets 80% alike have, if they
+#: have enough shingles for the bins to differ independently. Smaller sets are always compared in full.
+APART, ENOUGH = 40, 256
 
 
 def sketch_documents(docs: DataFrame, width: int) -> DataFrame:
@@ -89,7 +90,8 @@ def across_components(buckets: DataFrame, classes: DataFrame, components: DataFr
     sizes = 100 * F.least("n_shingles", "stray_n_shingles") >= percent * F.greatest("n_shingles", "stray_n_shingles")
     differ = sum((F.bit_count(F.col("bits")[k].bitwiseXOR(F.col("stray_bits")[k])) for k in range(WORDS)), F.lit(0))
     here = F.array_min(F.array_intersect("bands", "stray_bands")) == F.col("key")
-    linked = (F.col("key") == F.col("of")) & once & sizes & (differ <= APART) & here & alike("shingles", "stray_shingles", percent)
+    near = (F.least("n_shingles", "stray_n_shingles") < ENOUGH) | (differ <= APART)
+    linked = (F.col("key") == F.col("of")) & once & sizes & near & here & alike("shingles", "stray_shingles", percent)
     return strays.join(members.withColumnRenamed("key", "of"), linked).select(F.least("id", "stray_id").alias("a"), F.greatest("id", "stray_id").alias("b"))
 
 

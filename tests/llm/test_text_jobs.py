@@ -125,6 +125,15 @@ def test_near_duplicates_match_all_pairs(docs, empty, texts, width):
     assert near_duplicates.group_near_duplicates(empty).count() == 0
 
 
+def test_links_of_short_texts_are_all_found(spark):
+    # The last two share four of five words, and each of their buckets has a text with a smaller id that is unlike both.
+    words = [f"word{k}" for k in range(68, 73)]
+    texts = [*(words[:k] + words[k + 1 : 4] for k in range(4)), words[:4], words]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id bigint, text string")
+    found = {r["doc_id"]: r["component_id"] for r in near_duplicates.group_near_duplicates(docs, width=1).collect()}
+    assert found == {0: 0, 1: 1, 2: 2, 3: 3, 4: 4, 5: 4}
+
+
 def test_personal_data_and_what_discloses_it(spark, empty):
     # Made-up addresses and numbers for the test.
     rows = [(1, "write to ann.lee@mail.example.com quixotry now"), (2, "to ann.lee@mail.example.com, quixotry again"), (3, "host 10.0.0.300 and 10.0.0.3 now"),
