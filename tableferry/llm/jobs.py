@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableferry import session
-from tableferry.llm import language_model, mixing, near_duplicates, packing, personal_data, quality_model, quality_rules, repeated_text, token_files, vector_search, workspace
+from tableferry.llm import language_model, mixing, near_duplicates, packing, personal_data, quality_model, quality_rules, repeated_text, token_files, toxicity, vector_clusters, vector_search, word_runs, workspace
 
 END_ID = 1
 
@@ -103,3 +103,33 @@ def remove_repeated_text(spark: SparkSession, folder: str) -> DataFrame:
     """Take every string of 100 bytes that occurs earlier out of all documents."""
     found = repeated_text.find_repeats(documents(spark, folder), depth=100)
     return found.select("doc_id", "n_bytes", "n_removed", F.size("spans").cast("bigint").alias("n_spans"), "kept_sha256", "spans")
+
+
+def cluster_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Group all vectors of 64 components into eight clusters by ten rounds of Lloyd's algorithm on integers."""
+    workspace.ship_code(spark)
+    vectors = spark.read.parquet(f"{folder}/embeddings.parquet").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
+    groups = vector_clusters.cluster_vectors(vectors, width=64, clusters=8, rounds=10, seed="3")
+    digest = F.sha2(F.array_join("centroid", ",").cast("binary"), 256)
+    return groups.select(F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia", "inertia", digest.alias("centroid_sha256"))
+
+
+def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Learn toxicity from two thirds of the labels and score every document."""
+    docs, held_out = documents(spark, folder), crc_share("doc_id", 3) == 1
+    labels = spark.read.parquet(f"{folder}/labels.parquet").where(~held_out).select("doc_id", F.col("toxic").alias("label"))
+    scored = toxicity.score_documents(docs.select("doc_id", "text"), toxicity.train(docs, labels))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def summarise_word_runs(docs: DataFrame) -> DataFrame:
+    """Count each document's periodic runs of words, describe the longest, and digest all of them and what is left without repeats."""
+    workspace.ship_code(docs.sparkSession)
+    found = word_runs.find_word_runs(docs)
+    # Greatest length first, then the smallest start and period.
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period"))))
+    lines = F.concat_ws("", F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))))
+    found = found.withColumn("longest", longest)
+    return found.select("doc_id", F.size("runs").cast("bigint").alias("n_runs"), (-F.col("longest.start")).alias("start"), "longest.length", (-F.col("longest.period")).alias("period"),
+                        F.expr("1000 * longest.length div -longest.period").alias("exponent_milli"),
+                        F.sha2(lines.cast("binary"), 256).alias("runs_sha256"), F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"))
