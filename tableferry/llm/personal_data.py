@@ -11,9 +11,10 @@ they stand in a document that holds the entity.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,6 +36,8 @@ WORD = re.compile("[A-Za-z\x80-\U0010ffff]+")
 LETTERS = np.array([chr(b).isalpha() or b >= 128 for b in range(256)])
 #: The share of an entity's information that a word may tell.
 DISCLOSED = 0.8
+#: Bits of the filter for documents with disclosing words (16 MB), whatever their number.
+FILTER_BITS = 1 << 27
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -62,7 +65,7 @@ def luhn(digits: str) -> bool:
 def valid(kind: str, found: str) -> bool:
     digits = "".join(c for c in found if "0" <= c <= "9")
     if kind == "ip":
-        return all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in found.split("."))
+        return all(len(part.lstrip("0")) <= 3 and int(part.lstrip("0") or 0) <= 255 for part in found.split("."))
     return 16 <= len(digits) <= 19 and luhn(digits) if kind == "card" else 8 <= len(digits) <= 15
 
 
@@ -136,7 +139,7 @@ def count_terms(docs: DataFrame) -> DataFrame:
 
 
 def disclosing_terms(docs: DataFrame, scanned: DataFrame, share: float = DISCLOSED) -> DataFrame:
-    """(key, term) for each document and word where the word tells at least ``share`` of the information of an entity in it.
+    """(key, terms): each document's words that tell at least ``share`` of the information of an entity in it.
 
     With N rows, an entity in e of them carries log2(N / e) bits.  A word in t
     rows, b of them with the entity, tells log2(b * N / (e * t)) of these.  One
@@ -157,24 +160,33 @@ def disclosing_terms(docs: DataFrame, scanned: DataFrame, share: float = DISCLOS
     told = F.log2(F.col("both") * rows / (F.col("of_entity") * F.col("of_term")))
     both = pairs.groupBy("entity", "term", "of_entity", "of_term").agg(F.count("*").alias("both")).where("both > 1")
     disclosing = both.where((told > 0) & (told >= share * F.log2(rows / F.col("of_entity")))).select("entity", "term")
-    return pairs.join(disclosing, ["entity", "term"], "left_semi").select("key", "term").distinct()
+    return pairs.join(disclosing, ["entity", "term"], "left_semi").groupBy("key").agg(F.collect_set("term").alias("terms"))
 
 
-def find_terms(docs: DataFrame, scanned: DataFrame, told: DataFrame) -> DataFrame:
-    """(key, found): every place of the words in ``told`` in their documents."""
+def key_filter(keys: DataFrame) -> Callable[[str], Column]:
+    """A test that holds for every key in the table, and for few others: a bitmap of fixed size with a bit for each key."""
+    bit = F.pmod("key", F.lit(FILTER_BITS))
+    parts = keys.select(F.floor(bit / 64).alias("at"), F.expr(f"shiftleft(1L, CAST(pmod(key, {FILTER_BITS}) % 64 AS INT))").alias("bits")).groupBy("at").agg(F.bit_or("bits").alias("bits")).toPandas()
+    bitmap = np.zeros(FILTER_BITS // 64, np.int64)
+    bitmap[parts["at"].to_numpy(np.int64)] = parts["bits"].to_numpy(np.int64)
+    held = keys.sparkSession.sparkContext.broadcast(bitmap)
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = []
-            for text, spans, terms in zip(*(batch.column(c).to_pylist() for c in ("text", "spans", "terms")), strict=True):
-                words = list(words_outside(text, [(s["kind"], s["start"], s["end"]) for s in spans]))
-                hit = np.isin(hashes_of([m[0] for m in words]), terms)
-                found.append([{"kind": "term", "start": words[k].start(), "end": words[k].end()} for k in np.flatnonzero(hit)])
-            yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(found, SPAN_LISTS)], names=["key", "found"])
+    @F.pandas_udf("boolean")
+    def passes(key: pd.Series) -> pd.Series:
+        bit = key.to_numpy() % FILTER_BITS
+        return pd.Series((held.value[bit // 64] >> (bit % 64)) & 1 == 1)
+
+    return passes
 
-    wanted = told.groupBy("key").agg(F.collect_list("term").alias("terms")).join(scanned.select("key", "spans").dropDuplicates(["key"]), "key")
-    texts = docs.select(row_key().alias("key"), "text").join(written(wanted, "told-terms"), "key")
-    return texts.mapInArrow(scan, f"key bigint, found {SPANS}").dropDuplicates(["key"])
+
+def spans_with_terms(text: str | None, terms: list[int] | None) -> list[tuple[str, int, int]]:
+    """Base spans of a text, then every place of the words whose hashes are in ``terms``."""
+    found = spans_of(text or "")
+    if terms:
+        words = list(words_outside(text, found))
+        hit = np.isin(hashes_of([m[0] for m in words]), terms)
+        found += [("term", *words[k].span()) for k in np.flatnonzero(hit)]
+    return found
 
 
 def find_personal_data(docs: DataFrame, share: float = DISCLOSED) -> DataFrame:
@@ -182,32 +194,49 @@ def find_personal_data(docs: DataFrame, share: float = DISCLOSED) -> DataFrame:
 
     ``spans`` holds (kind, start, end) in code points, ends exclusive, ordered by
     kind (email, ip, card, phone, term) and start.  A null or empty text has
-    none.  Repeated rows have the same spans and count once as evidence.
+    none.  Repeated rows have the same spans; what occurs in them alone is no
+    evidence.  Only texts with disclosing words are moved.
     """
     scanned = written(scan_entities(docs), "entities")
-    terms = written(find_terms(docs, scanned, disclosing_terms(docs, scanned, share)), "term-spans")
-    return scanned.join(terms, "key", "left").select("doc_id", "key", F.when(F.col("found").isNull(), F.col("spans")).otherwise(F.concat("spans", "found")).alias("spans"))
+    told = written(disclosing_terms(docs, scanned, share), "told-terms")
+    listed = key_filter(told)
 
+    def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            spans = [[dict(zip(("kind", "start", "end"), s, strict=True)) for s in spans_with_terms(*row)] for row in zip(batch.column("text").to_pylist(), batch.column("terms").to_pylist(), strict=True)]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("key"), pa.array(spans, SPAN_LISTS)], names=["doc_id", "key", "spans"])
 
-def without(text: str, spans: list[dict]) -> str:
+    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), row_key().alias("key"), "text").where(listed("key"))
+    located = texts.join(told, "key", "left").select("doc_id", "key", "text", "terms").mapInArrow(locate, f"doc_id bigint, key bigint, spans {SPANS}")
+    return scanned.where(~listed("key")).select("doc_id", "key", "spans").union(located)
+
+
+def without(text: str, spans: list[tuple[str, int, int]]) -> str:
     """The text with each span replaced by its kind; of overlapping spans, the first names both."""
     out, done = [], 0
-    for s in sorted(spans, key=lambda s: (s["start"], -s["end"])):
-        if s["start"] >= done:
-            out += [text[done : s["start"]], f"<{s['kind'].upper()}>"]
-        done = max(done, s["end"])
+    for kind, start, end in sorted(spans, key=lambda s: (s[1], -s[2])):
+        if start >= done:
+            out += [text[done:start], f"<{kind.upper()}>"]
+        done = max(done, end)
     return "".join([*out, text[done:]])
 
 
 def redact(docs: DataFrame, share: float = DISCLOSED) -> DataFrame:
-    """The documents with personal data generalised to its kind, such as ``<EMAIL>``; all other columns stay."""
-    spans = written(find_personal_data(docs, share).where(F.size("spans") > 0).select("key", "spans").dropDuplicates(["key"]), "personal-spans")
+    """The documents with personal data generalised to its kind, such as ``<EMAIL>``; all other columns stay.
+
+    Addresses and numbers are found and replaced where the texts are; only texts
+    with disclosing words are moved, to meet the list of these words.
+    """
+    told = written(disclosing_terms(docs, written(scan_entities(docs), "entities"), share), "told-terms")
+    listed = key_filter(told)
 
     def replace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [without(t, s) if s else t for t, s in zip(batch.column("text").to_pylist(), batch.column("found_spans").to_pylist(), strict=True)]
-            at = batch.schema.get_field_index("text")
-            yield batch.set_column(at, "text", pa.array(texts, batch.schema.field(at).type)).drop_columns(["found_spans"])
-
-    joined = docs.withColumn("found_key", row_key()).join(spans.select(F.col("key").alias("found_key"), F.col("spans").alias("found_spans")), "found_key", "left").drop("found_key")
-    return joined.mapInArrow(replace, docs.schema)
+            at, terms = batch.schema.get_field_index("text"), batch.column("found_terms").to_pylist()
+            texts = [without(text, spans) if (spans := spans_with_terms(text, of)) else text for text, of in zip(batch.column("text").to_pylist(), terms, strict=True)]
+            yield batch.set_column(at, "text", pa.array(texts, batch.schema.field(at).type)).drop_columns(["found_terms"])
+
+    keyed, told = docs.withColumn("found_key", row_key()), told.select(F.col("key").alias("found_key"), F.col("terms").alias("found_terms"))
+    moved = keyed.where(listed("found_key")).join(told, "found_key", "left").drop("found_key")
+    others = keyed.where(~listed("found_key")).drop("found_key").withColumn("found_terms", F.lit(None).cast("array<bigint>"))
+    return others.union(moved).mapInArrow(replace, docs.schema)

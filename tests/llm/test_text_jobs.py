@@ -156,6 +156,12 @@ def test_disclosing_words_are_found_in_the_whole_text(spark):
     assert clean[1] == clean[2] == f"<TERM> <TERM> {far} to <EMAIL> {far} yours <TERM>" and clean[3] == rows[2][1]
 
 
+def test_dotted_number_of_thousands_of_digits(spark):
+    text = f"see {'0' * 5000}7.1.2.3 and {'9' * 5000}.1.2.3"
+    found = personal_data.find_personal_data(spark.createDataFrame([(1, text)], "doc_id bigint, text string")).first()
+    assert [tuple(s) for s in found["spans"]] == [("ip", 4, 5011)]
+
+
 def test_language_model_prefers_known_text(spark, docs, empty, texts):
     rows = {r["doc_id"]: r for r in language_model.score_texts(docs, docs).collect()}
     counts = Counter(w for t in texts.values() for w in [*re.sub("[A-Z]", lambda m: m[0].lower(), t or "").encode().split(), None])
