@@ -21,8 +21,8 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> Data
     """Learn quality from the folder's labels and drop documents that score below 0.3."""
     workspace.ship_code(spark)
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", F.col("quality").alias("label"))
-    scored = quality_model.score_documents(docs, quality_model.train(docs, labels))
-    return scored.where(F.col("score") >= LEAST_QUALITY).drop("score")
+    scored = quality_model.score_documents(docs, quality_model.train(docs, labels), column="found_quality")
+    return scored.where(F.col("found_quality") >= LEAST_QUALITY).drop("found_quality")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -19,7 +19,7 @@ PARTS = 4096
 
 def count_words(text: Column) -> Column:
     """Runs of characters other than ASCII white space; null counts as empty."""
-    return F.coalesce(F.size(F.filter(F.split(text, "[ \\t-\\r]+"), lambda w: w != "")), F.lit(0)).cast("bigint")
+    return F.size(F.filter(F.split(F.coalesce(text, F.lit("")), "[ \\t-\\r]+"), lambda w: w != "")).cast("bigint")
 
 
 def fill_targets(sources: DataFrame, total: Column, max_epochs: float) -> DataFrame:

@@ -129,6 +129,18 @@ def group_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """Keep one document of each group, the one with the smallest id, in all its columns."""
-    kept = group_near_duplicates(docs, width, percent).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").unionByName(docs.where("doc_id is null"))
+    """Keep one document of each group, the one with the smallest id, in all its columns.
+
+    Of rows that repeat an id, one stays.  A document without an id is compared
+    like any other, under a number made from its text that is larger than usual
+    ids; so of equal texts, one with an id is kept.
+    """
+    made = F.shiftrightunsigned(F.xxhash64(F.coalesce("text", F.lit(""))), 2) + F.lit(1 << 62)
+    keyed = docs.withColumn("near_key", F.coalesce(F.col("doc_id").cast("bigint"), made))
+    groups = group_near_duplicates(keyed.select(F.col("near_key").alias("doc_id"), "text"), width, percent)
+    kept = written(groups.where("doc_id = component_id").groupBy(F.col("doc_id").alias("near_key")).agg(F.count("*").alias("n")), "kept-documents")
+    once = keyed.join(kept.where("n = 1"), "near_key", "left_semi")
+    repeated = kept.where("n > 1")
+    if not repeated.isEmpty():
+        once = once.union(keyed.join(repeated, "near_key", "left_semi").dropDuplicates(["near_key"]))
+    return once.select(docs.columns)

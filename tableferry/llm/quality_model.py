@@ -136,16 +136,16 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Addi
     return fit(x[order], y[order])
 
 
-def score_documents(docs: DataFrame, model: AdditiveModel) -> DataFrame:
-    """Add ``score`` (0 to 1, higher: better) to the documents, keeping every column and row.
+def score_documents(docs: DataFrame, model: AdditiveModel, column: str = "score") -> DataFrame:
+    """Add ``column`` (0 to 1, higher: better) to the documents, keeping every other column and row.
 
     A null or empty text is scored as a text without words.
     """
-    plain = docs.drop("score")
+    plain = docs.drop(column)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, data, offsets in text_slices(batch):
-                yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(model.score(features(measure(data, offsets))))], names=[*rows.schema.names, "score"])
+                yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(model.score(features(measure(data, offsets))))], names=[*rows.schema.names, column])
 
-    return plain.mapInArrow(scan, StructType([*plain.schema.fields, StructField("score", DoubleType())]))
+    return plain.mapInArrow(scan, StructType([*plain.schema.fields, StructField(column, DoubleType())]))

@@ -9,6 +9,7 @@ so any zstandard reader can also decompress the file from end to end.
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator
 
@@ -33,6 +34,8 @@ READ_ROWS = 2000
 
 def checksum(data: bytes) -> int:
     return xxhash.xxh64_intdigest(data) & 0xFFFFFFFF
+#: Stands for a null id in the files.
+NO_ID = -(1 << 63)
 
 
 class FrameWriter:
@@ -82,18 +85,23 @@ class FrameReader:
         return out
 
 
+def file_system(path: str) -> tuple[fs.FileSystem, str]:
+    """The store of a path and its place there; Spark's names for S3 mean the same store."""
+    return fs.FileSystem.from_uri(re.sub("^s3[an]://", "s3://", path))
+
+
 def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int) -> DataFrame:
     """Encode every text and write the ids, ascending by ``doc_id`` over all files.
 
     Returns one row for each file with its place in that order.  A retried task
     writes a file of its own name; the returned rows name only files of tasks
     that succeeded.  A null or empty text is the end id alone; rows with equal
-    ids stay together; an empty table gives no files.
+    ids stay together, those without an id first; an empty table gives no files.
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, end = tokenizer(tokenizer_file), np.array([end_id], "<u4").tobytes()
-        store, root = fs.FileSystem.from_uri(folder)
+        store, root = file_system(folder)
         shard = TaskContext.get().partitionId()
         name, writer, ids, tokens = f"tokens-{shard:06d}-{uuid.uuid4().hex}.zst", None, [], 0
         for batch in batches:
@@ -101,7 +109,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
                 if writer is None:
                     store.create_dir(root, recursive=True)
                     writer = FrameWriter(store.open_output_stream(f"{root}/{name}", compression=None))
-                ids.append(rows.column("doc_id").cast(pa.int64()).fill_null(-1).to_numpy(zero_copy_only=False))
+                ids.append(rows.column("doc_id").cast(pa.int64()).fill_null(NO_ID).to_numpy(zero_copy_only=False))
                 for data in encoder.ids([t or "" for t in rows.column("text").to_pylist()]):
                     writer.add(data + end)
                     tokens += len(data) // 4 + 1
@@ -126,7 +134,7 @@ def read_token_files(files: DataFrame, wanted: set[int] | None = None) -> DataFr
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                store, path = fs.FileSystem.from_uri(row["path"])
+                store, path = file_system(row["path"])
                 with store.open_input_file(path) as file:
                     reader = FrameReader(file)
                     last = len(reader.table) - 1
@@ -137,6 +145,6 @@ def read_token_files(files: DataFrame, wanted: set[int] | None = None) -> DataFr
                     else:
                         parts = ((np.array([k]), [reader.frame(k)]) for k in np.flatnonzero(np.isin(ids, list(wanted))).tolist())
                     for at, tokens in parts:
-                        yield pa.RecordBatch.from_arrays([pa.array(ids[at]), pa.array(starts[at]), pa.array(tokens, pa.binary())], names=["doc_id", "start", "tokens"])
+                        yield pa.RecordBatch.from_arrays([pa.array(ids[at], mask=ids[at] == NO_ID), pa.array(starts[at]), pa.array(tokens, pa.binary())], names=["doc_id", "start", "tokens"])
 
     return placed.repartition(max(1, files.count())).mapInArrow(read, DOCUMENTS)

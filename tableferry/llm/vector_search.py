@@ -119,12 +119,14 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, count: int = 5) -
     first, ties to the smaller id; a query's own id is never its neighbour.
     Unusable vectors (null, zero, not finite) take no part, and vectors are
     compared only with those of the same width.  A query with fewer candidates
-    has fewer rows; empty tables give none.
+    has fewer rows; empty tables give none.  Of several rows with one id, the
+    one with the smallest vector counts.
 
     Each block of queries meets each block of vectors once, and keeps at most
     ``count`` rows there.
     """
-    ready = lambda df: df.where(usable(F.col("vector")) & F.col("id").isNotNull()).select(F.col("id").cast("bigint"), F.col("vector").cast("array<double>"))
+    usable_rows = lambda df: df.where(usable(F.col("vector")) & F.col("id").isNotNull()).select(F.col("id").cast("bigint"), F.col("vector").cast("array<double>").alias("vector"))
+    ready = lambda df: usable_rows(df).groupBy("id").agg(F.min("vector").alias("vector"))
     held = blocks(ready(vectors), "vector-blocks")
     asked = blocks(ready(queries).coalesce(1 + queries.rdd.getNumPartitions() // 50), "query-blocks").drop("block").withColumnsRenamed({"ids": "query_ids", "vectors": "query_vectors"})
     # Each query block is sent to every vector block of its width; the vectors themselves are not repeated.

@@ -28,7 +28,8 @@ class WordCachedTokenizer:
 
     Works on byte-pair files of two kinds: those that drop white space, and
     byte-level ones that attach one space to the word after it.  Other files
-    are encoded text by text.  Strings of special tokens count as plain text.
+    are encoded text by text, and so are texts that spell out one of the file's own
+    tokens, such as an end mark, which counts as that token.
     """
 
     def __init__(self, path: str, cached_words: int = CACHED_WORDS):
@@ -36,7 +37,7 @@ class WordCachedTokenizer:
         from tokenizers import Tokenizer
 
         self.model = Tokenizer.from_file(path)
-        self.model.encode_special_tokens = True
+        self.whole = [t.content for t in self.model.get_added_tokens_decoder().values() if t.content]
         self.cached_words, self.cache, self.parts = cached_words, {}, {}
         rules = json.loads(self.model.to_str())
         steps = rules.get("pre_tokenizer") or {}
@@ -51,14 +52,15 @@ class WordCachedTokenizer:
         return list(chain.from_iterable(self._from_words(texts[k : k + TEXTS]) for k in range(0, len(texts), TEXTS)))
 
     def _from_words(self, texts: list[str]) -> list[bytes]:
-        words = [self._words(text) for text in texts]
+        special = [any(mark in text for mark in self.whole) for text in texts]
+        words = [None if s else self._words(text) for text, s in zip(texts, special, strict=True)]
         missing = [w for w in set(chain.from_iterable(w for w in words if w)) if w not in self.cache]
         self._learn(missing)
         get = self.cache.__getitem__
         found = [b"".join(map(get, w)) if w is not None else None for w in words]
-        if self.joins_space:
-            whole = iter(self._encoded([t for t, w in zip(texts, words, strict=True) if w is None]))
-            found = [next(whole) if x is None else x[len(self._newline()) :] for x in found]
+        whole = iter(self._encoded([t for t, w in zip(texts, words, strict=True) if w is None]))
+        skip = len(self._newline()) if self.joins_space else 0
+        found = [next(whole) if x is None else x[skip:] for x in found]
         if len(self.cache) > self.cached_words:
             # Common words came first; rare ones are not worth their place.
             for word in missing:
@@ -88,7 +90,8 @@ class WordCachedTokenizer:
         for word in words:
             text = word.decode() if self.drops_space else word if word[:1] == "\n" else " " + word
             m = ENDING.fullmatch(text)
-            parts = (m[1], m[2]) if m and m[1].lstrip(" \n").isalpha() else (text,)
+            # In lower case, some capitals end in a mark that belongs to the punctuation after them.
+            parts = (m[1], m[2]) if m and m[1].lstrip(" \n").isalpha() and m[1].lower()[-1].isalpha() else (text,)
             if self.drops_space and parts[0].isascii():
                 parts = (parts[0].lower(), *parts[1:])
             split[word] = parts

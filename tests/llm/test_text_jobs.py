@@ -121,10 +121,17 @@ def test_near_duplicates_match_all_pairs(docs, empty, texts, width):
     rows = near_duplicates.group_near_duplicates(docs, width=width).collect()
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in rows} == {i: (len(s), group[i]) for i, s in sets.items()}
     kept = near_duplicates.drop_near_duplicates(docs, width=width)
-    assert kept.columns == ["doc_id", *[c for c in docs.columns if c != "doc_id"]] and kept.count() == len(set(group.values()))
+    assert kept.columns == docs.columns and kept.count() == len(set(group.values()))
     assert near_duplicates.group_near_duplicates(empty).count() == 0
 
 
+def test_repeated_rows_and_rows_without_an_id(spark):
+    text = "one two three four five six seven"
+    docs = spark.createDataFrame([(1, text), (1, text), (None, text), (2, text), (None, "alone"), (None, "alone"), (3, None), (3, None)], "doc_id bigint, text string")
+    kept = near_duplicates.drop_near_duplicates(docs).collect()
+    assert sorted(map(tuple, kept), key=str) == [(1, text), (3, None), (None, "alone")]
+
+
 def test_links_of_short_texts_are_all_found(spark):
     # The last two share four of five words, and each of their buckets has a text with a smaller id that is unlike both.
     words = [f"word{k}" for k in range(68, 73)]
@@ -220,11 +227,25 @@ def test_token_files_give_back_every_document(docs, empty, texts, plain_ids, scr
         assert r["start"] == start and np.frombuffer(r["tokens"], "<u4").tolist() == want[r["doc_id"]]
         start += len(want[r["doc_id"]])
     assert start == sum(map(len, want.values()))
+    odd = docs.limit(1).select(F.lit(None).cast("bigint").alias("doc_id"), "text")
+    assert token_files.read_token_files(token_files.write_token_files(odd, f"{scratch}/c", path, 1).cache()).first()["doc_id"] is None
     some = token_files.read_token_files(files, wanted={3, 7}).collect()
     assert sorted(r["doc_id"] for r in some) == [3, 7]
     assert token_files.write_token_files(empty, f"{scratch}/b", path, 1).count() == 0
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_ids_of_odd_words(name):
+    from tokenizers import Tokenizer
+
+    from tableferry.llm.word_tokens import WordCachedTokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], name)
+    texts = ["İ. AKTİ! İ", "end <|endoftext|> of text<|endoftext|>", "<|startoftext|>a b", "", "don't stop--now...", " lead", "ǅ! ŉ? ß."]
+    plain = Tokenizer.from_file(path)
+    assert [np.frombuffer(x, "<u4").tolist() for x in WordCachedTokenizer(path).ids(texts)] == [plain.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_packing_loses_and_pads_nothing(docs, empty, plain_ids):
     want, path = plain_ids("byte_bpe_50k.json"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     documents, sequences = {}, {}

@@ -28,6 +28,12 @@ def test_nearest_match_brute_force(spark):
     assert hits >= 0.95 * 60 and found[50] == [100, 101, 102, 103, 104] and 900 not in found
 
 
+def test_repeated_rows_count_once(spark):
+    table = spark.createDataFrame([(i, [1.0, float(i)]) for i in range(20)], SCHEMA)
+    found = lambda t: sorted(map(tuple, nearest_neighbours(t, t.where("id % 5 = 0"), 3).collect()))
+    assert found(table.union(table)) == found(table)
+
+
 def test_empty_table(spark):
     nothing = spark.createDataFrame([], SCHEMA)
     assert nearest_neighbours(nothing, nothing).count() == 0
