@@ -12,10 +12,7 @@ from pyspark.sql import functions as F
 
 from .. import session
 from ..functions.records import join_record, split_fields
-from .files import quoted_record_pattern, split_records
-
-# Bound the size of each written file, so a whole-file read back stays small.
-MAX_RECORDS_PER_FILE = 200_000
+from .large_files import read_records
 
 
 def field_text(df: DataFrame, col: str):
@@ -23,16 +20,10 @@ def field_text(df: DataFrame, col: str):
     return F.col(f"`{col}`").cast("string")
 
 
-def export_csv(df: DataFrame, path: str, max_records: int = MAX_RECORDS_PER_FILE) -> None:
+def export_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as headerless CSV in the copy format, one LF-ended record per row."""
     rec = join_record([field_text(df, c) for c in df.columns])
-    df.select(rec.alias("value")).write.option("maxRecordsPerFile", max_records).text(path)
-
-
-def read_back_records(spark: SparkSession, path: str) -> DataFrame:
-    """Records of written copy-format files, byte for byte (quoted line breaks kept)."""
-    files = spark.read.text(path, wholetext=True).select(F.col("value").alias("text"))
-    return files.select(F.explode(split_records(F.col("text"), quoted_record_pattern('"'))).alias("record"))
+    df.select(rec.alias("value")).write.text(path)
 
 
 def export_csv_copy_format(spark: SparkSession, folder: str, table: str = "documents",
@@ -43,7 +34,7 @@ def export_csv_copy_format(spark: SparkSession, folder: str, table: str = "docum
     df = Snapshot(spark, folder).table(table)
     out = f"{root or session.job_folder(spark, 'export_csv_copy_format')}/{table}"
     export_csv(df, out)
-    back = read_back_records(spark, out)
+    back = read_records(spark, out, f"{out}-read-back")
     first = df.columns[0]
     return back.select(split_fields(F.col("record"), 1)["f1"].cast("bigint").alias(first), "record")
 
