@@ -2,7 +2,8 @@
 
 A copy run resolves ``(source table, destination name)`` pairs from the
 catalog on the driver, counts every source table's rows in one aggregation,
-and copies the tables concurrently from a small thread pool.  Each table:
+and loads tables with the same columns together, so the number of Spark jobs
+depends on the different column lists and not on the tables.  Each table:
 
 1. is skipped (``empty_source``) when the source has no rows; the
    destination keeps its rows;
@@ -10,7 +11,7 @@ and copies the tables concurrently from a small thread pool.  Each table:
    tables, empty ones too, are created before the first load together with the
    partitioned tables above them), or when the column counts differ;
 3. is decoded by position into the destination's types, and written to
-   staging while the rows and the rows that do not fit are counted;
+   staging, with rows that do not fit in a folder of their own;
 4. is published only when nothing failed to convert and the staged row count,
    read back from storage, equals the rows sent.
 
@@ -21,24 +22,26 @@ appends them to the warehouse ledger.
 from __future__ import annotations
 
 import uuid
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from .. import session
 from ..functions.checksum import ZERO_XOR, md5_xor, row_text
 from ..sources.snapshot import Attribute, Relation, Snapshot, decode_records
 from .destination import Destination, spark_schema, table_properties
 from .ledger import NAME_KEY, append_lines, tables_to_rerun
-from .warehouse import Warehouse
+from .warehouse import Staged, Warehouse
 
 Key = tuple[str, str, str]
 LEDGER_COLUMNS = ("src_db string, src_schema string, src_name string, dst_db string, dst_schema string, "
                   "dst_name string, status string, reason string, rows_sent bigint, rows_loaded bigint")
 COPY_JOBS = 8
+#: Folder names that keep the tables of one write apart, and the rows that do not fit from the others.
+STAGED_TABLE, STAGED_FITS = "staged_table", "staged_fits"
 
 
 @dataclass
@@ -68,6 +71,10 @@ def new_run_id() -> int:
     return int(datetime.now(timezone.utc).timestamp() * 1000) * 100 + uuid.uuid4().int % 100
 
 
+def failure(exc: Exception) -> str:
+    return f"{type(exc).__name__}: {str(exc).splitlines()[0][:500]}"
+
+
 def open_warehouse(spark: SparkSession, job: str, root: str | None = None) -> Warehouse:
     return Warehouse(spark, root or session.job_folder(spark, job))
 
@@ -76,7 +83,7 @@ class CopyRun:
     """One run of a copy job over a snapshot into a warehouse."""
 
     def __init__(self, spark: SparkSession, snap: Snapshot, warehouse: Warehouse, mode: str = "truncate",
-                 run_id: int | None = None, jobs: int = COPY_JOBS):
+                 run_id: int | None = None, jobs: int = COPY_JOBS, copy_empty: bool = False):
         if mode not in ("truncate", "append"):
             raise ValueError("mode must be truncate or append")
         self.spark = spark
@@ -86,6 +93,7 @@ class CopyRun:
         self.mode = mode
         self.run_id = run_id if run_id is not None else new_run_id()
         self.jobs = jobs
+        self.copy_empty = copy_empty  # whether an empty source empties its destination
         self.started_at = datetime.now(timezone.utc).replace(tzinfo=None)
         self.wh.recover(self.run_id)
         self.store = None
@@ -104,10 +112,10 @@ class CopyRun:
         self.store = self.snap.materialize("source", ids, folder)
         return self.store.counts()
 
-    def source_records(self, rel_id: int) -> DataFrame:
+    def source_records(self, rel_ids: list[int]) -> DataFrame:
         if self.store is not None:
-            return self.store.table(rel_id)
-        return self.snap.records("source", [rel_id])
+            return self.store.table(rel_ids)
+        return self.snap.records("source", rel_ids)
 
     # ---- one table ------------------------------------------------------
     def create_missing_tables(self, tasks: list[CopyTask]) -> None:
@@ -135,55 +143,88 @@ class CopyRun:
 
         session.run_concurrently(create, wanted.items(), self.jobs)
 
-    def copy_one(self, task: CopyTask, rows_sent: int) -> Outcome:
+    def settled(self, task: CopyTask, rows_sent: int, target: list[Attribute] | None) -> Outcome | None:
+        """The outcome of a table that needs no load: skipped, or unlike its destination."""
         if task.skip_reason:
             return Outcome(task, "skipped", task.skip_reason, rows_sent, 0)
-        if rows_sent == 0:
+        if rows_sent == 0 and not self.copy_empty:
             return Outcome(task, "skipped", "empty_source", 0, 0)
-        try:
-            return self._load(task, rows_sent)
-        except Exception as exc:
-            return Outcome(task, "failed", f"{type(exc).__name__}: {str(exc).splitlines()[0][:500]}", rows_sent, 0)
-
-    def _load(self, task: CopyTask, rows_sent: int) -> Outcome:
-        cols = self.dest.columns(task.dst)
-        if cols is None:
+        if target is None:
             return Outcome(task, "failed", "destination table does not exist", rows_sent, 0)
-        target = [c for c in cols if not c.generated_expr]
         src_cols = self.snap.source.exported_columns(task.src.rel_id) or \
             [c for c in self.snap.source.definition_of(task.src) if not c.generated_expr]
         if len(src_cols) != len(target):
             return Outcome(task, "failed", f"column count mismatch: source has {len(src_cols)} columns, "
                                            f"destination has {len(target)}", rows_sent, 0)
-        staged, bad = self.stage_conformed(task, target)
+        return None
+
+    def target_columns(self, task: CopyTask) -> list[Attribute] | None:
+        cols = self.dest.columns(task.dst)
+        return None if cols is None else [c for c in cols if not c.generated_expr]
+
+    def load_together(self, tasks: list[CopyTask], target: list[Attribute], counts: dict[int, int]) -> list[Outcome]:
+        """Load tables with the same columns in one write, a staging folder for each, and publish those that fit.
+
+        Should the write itself fail, each table is loaded alone, so that only
+        the table at fault fails.
+        """
+        try:
+            staged = self.stage_conformed(tasks, target)
+        except Exception as exc:
+            if len(tasks) > 1:
+                return [o for t in tasks for o in self.load_together([t], target, counts)]
+            return [Outcome(tasks[0], "failed", failure(exc), counts.get(tasks[0].src.rel_id, 0), 0)]
+        return session.run_concurrently(lambda t: self.publish_valid(t, counts.get(t.src.rel_id, 0), *staged[t.src.rel_id]), tasks)
+
+    def stage_conformed(self, tasks: list[CopyTask], target: list[Attribute]) -> dict[int, tuple[Staged, int]]:
+        """Per source table: its staged rows, counted as read back, and how many more do not fit."""
+        ids = [t.src.rel_id for t in tasks]
+        records = self.source_records(ids).withColumnRenamed("rel_id", STAGED_TABLE)
+        decoded = decode_records(records, target, keep=(STAGED_TABLE,), with_fits=True, barrier=False)
+        path = self.wh.stage_path(self.run_id, ("together", str(ids[0])))
+        rows = decoded.select(STAGED_TABLE, F.col("_fits").alias(STAGED_FITS), *[F.col(f"`{c.name}`") for c in target])
+        rows.write.partitionBy(STAGED_TABLE, STAGED_FITS).parquet(path)
+        for i in ids:
+            if self.wh.fs.exists(f"{path}/{STAGED_TABLE}={i}/{STAGED_FITS}=true"):
+                continue
+            rows.limit(0).drop(STAGED_TABLE, STAGED_FITS).write.parquet(f"{path}/{STAGED_TABLE}={i}/{STAGED_FITS}=true")
+        schema = spark_schema(target).add(STAGED_TABLE, T.LongType()).add(STAGED_FITS, T.BooleanType())
+        found = {(r[0], r[1]): r[2] for r in self.spark.read.schema(schema).parquet(path).groupBy(STAGED_TABLE, STAGED_FITS).count().collect()}
+        return {t.src.rel_id: (Staged(t.dst, f"{path}/{STAGED_TABLE}={t.src.rel_id}/{STAGED_FITS}=true", found.get((t.src.rel_id, True), 0), {}),
+                               found.get((t.src.rel_id, False), 0)) for t in tasks}
+
+    def publish_valid(self, task: CopyTask, rows_sent: int, staged: Staged, bad: int) -> Outcome:
         if bad:
-            return Outcome(task, "failed", f"{bad} rows hold values that do not fit the destination columns",
-                           rows_sent, 0)
-        read_back = self.wh.count_staged(staged, schema=spark_schema(target))
-        if not (staged.rows_written == read_back == rows_sent):
-            return Outcome(task, "failed", f"row count mismatch: sent {rows_sent}, written {staged.rows_written}, "
-                                           f"read back {read_back}", rows_sent, 0)
-        if self.mode == "append":
-            self.dest.adopt(self.run_id, task.dst)
-        self.wh.publish(self.run_id, staged, mode="overwrite" if self.mode == "truncate" else "append")
-        return Outcome(task, "succeeded", None, rows_sent, read_back)
-
-    def stage_conformed(self, task: CopyTask, target: list[Attribute]):
-        decoded = decode_records(self.source_records(task.src.rel_id), target, keep=(), with_fits=True, barrier=False)
-        staged = self.wh.stage(self.run_id, task.dst, decoded,
-                               extra_metrics=[F.count_if(~F.col("_fits")).alias("bad")],
-                               columns=[F.col(f"`{c.name}`") for c in target])
-        return staged, int(staged.metrics.get("bad", 0))
+            return Outcome(task, "failed", f"{bad} rows hold values that do not fit the destination columns", rows_sent, 0)
+        if staged.rows_written != rows_sent:
+            return Outcome(task, "failed", f"row count mismatch: sent {rows_sent}, read back {staged.rows_written}", rows_sent, 0)
+        try:
+            if self.mode == "append":
+                self.dest.adopt(self.run_id, task.dst)
+            self.wh.publish(self.run_id, staged, mode="overwrite" if self.mode == "truncate" else "append")
+        except Exception as exc:
+            return Outcome(task, "failed", failure(exc), rows_sent, 0)
+        return Outcome(task, "succeeded", None, rows_sent, staged.rows_written)
 
     # ---- many tables ----------------------------------------------------
     def run(self, tasks: list[CopyTask]) -> list[Outcome]:
         self.create_missing_tables(tasks)
         counts = self.prepare([t.src for t in tasks])
-        # Largest first, so the long copies start early.
-        order = sorted(tasks, key=lambda t: -counts.get(t.src.rel_id, 0))
-        with ThreadPoolExecutor(max_workers=max(1, self.jobs)) as pool:
-            results = list(pool.map(lambda t: self.copy_one(t, counts.get(t.src.rel_id, 0)), order))
-        by_task = {id(o.task): o for o in results}
+        targets = dict(zip(map(id, tasks), session.run_concurrently(self.target_columns, tasks, self.jobs), strict=True))
+        by_task, together = {}, {}
+        for t in tasks:
+            done = self.settled(t, counts.get(t.src.rel_id, 0), targets[id(t)])
+            if done:
+                by_task[id(t)] = done
+                continue
+            columns = tuple((c.name, c.type_text, c.enum_labels, c.not_null) for c in targets[id(t)])
+            # A source table copied twice goes into two groups.
+            again = sum(t.src.rel_id in {x.src.rel_id for x in group} for (_, of), group in together.items() if of == columns)
+            together.setdefault((again, columns), []).append(t)
+        # Groups with most rows first, so the long copies start early.
+        groups = sorted(together.values(), key=lambda group: -sum(counts.get(t.src.rel_id, 0) for t in group))
+        for outcomes in session.run_concurrently(lambda group: self.load_together(group, targets[id(group[0])], counts), groups, self.jobs):
+            by_task.update((id(o.task), o) for o in outcomes)
         outcomes = [by_task[id(t)] for t in tasks]
         self.write_ledger(outcomes)
         return outcomes

@@ -36,21 +36,24 @@ def block_size(spark: SparkSession, paths) -> int:
 
 @contextmanager
 def blocks_of(spark: SparkSession, size: int) -> Iterator[None]:
-    """Let Spark cut files into blocks of exactly ``size``, so that two passes see the same blocks."""
-    names = ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")
-    before = {name: spark.conf.get(name) for name in names}
-    for name in names:
-        spark.conf.set(name, size)
+    """Let Spark cut files into blocks of ``size``, whatever its number of cores, so that two passes see the same blocks.
+
+    Small files still share a task.
+    """
+    settings = {"spark.sql.files.maxPartitionBytes": size, "spark.sql.files.openCostInBytes": size // 16, "spark.sql.files.minPartitionNum": 1}
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
-def block_lines(spark: SparkSession, paths) -> DataFrame:
+def block_lines(spark: SparkSession, paths, skip_damaged: bool = False) -> DataFrame:
     """(file, block, line): lines as bytes, in order within each block; ``file`` is a hash of the path."""
-    lines = spark.read.option("lineSep", "\n").text(paths)
+    lines = spark.read.option("lineSep", "\n").option("ignoreCorruptFiles", skip_damaged).text(paths)
     return lines.select(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"), F.col("value").cast("binary").alias("line"))
 
 
@@ -138,17 +141,18 @@ def cut_blocks(placed_lines: DataFrame, quote: str) -> DataFrame:
     return placed_lines.mapInArrow(cut, PIECES)
 
 
-def read_records(spark: SparkSession, paths, root: str, quote: str = '"', encoding: str = "UTF-8", block_bytes: int | None = None) -> DataFrame:
+def read_records(spark: SparkSession, paths, root: str, quote: str = '"', encoding: str = "UTF-8", block_bytes: int | None = None, skip_damaged: bool = False) -> DataFrame:
     """(file, record_no, start_line, record) of CSV files, however large.
 
     Records end with LF or CRLF outside quotes and are numbered from 1 in each
     file, as are lines, where every LF counts.  A file that ends inside quotes
     gives all that follows the last open quote as its last record.  The cut
     records are stored under ``root``, so that later steps read them and not
-    the files.
+    the files.  With ``skip_damaged``, a compressed file that breaks off gives
+    what comes before the damage.
     """
     with blocks_of(spark, block_bytes or block_size(spark, paths)):
-        lines = block_lines(spark, paths)
+        lines = block_lines(spark, paths, skip_damaged)
         place_blocks(count_blocks(lines, quote)).write.parquet(f"{root}/blocks")
         # A short row for each block: 100 TB have less than a million blocks.
         blocks = F.broadcast(spark.read.parquet(f"{root}/blocks"))

@@ -28,8 +28,8 @@ from ..functions.types import ColumnType, column_type, convert
 SYSTEM_DATABASES = ("template0", "template1")
 SYSTEM_SCHEMAS = ("information_schema",)
 RECORD_KEY = ["rel_id", "seg_id", "line_no"]
-# Lines of one shard that are written together when records are stored by table.
-LINES_PER_FILE = 2_000_000
+# Lines of each shard that are written together when records are stored by table.
+LINES_PER_FILE = 250_000
 
 
 @dataclass(frozen=True)
@@ -285,9 +285,9 @@ class Snapshot:
         """
         path = f"{folder.rstrip('/')}/{side}_records"
         # Copies of a line share its block, so this one shuffle serves the dedup,
-        # splits a large table over tasks and gives each block one file.
+        # splits a large table over tasks and gives each block of all shards one file.
         blocks = self.raw_records(side, rel_ids).select(*RECORD_KEY, "rec", F.floor(F.col("line_no") / LINES_PER_FILE).alias("_block"))
-        blocks.repartition("rel_id", "seg_id", "_block").distinct().drop("_block").write.partitionBy("rel_id").parquet(path)
+        blocks.repartition("rel_id", "_block").distinct().drop("_block").write.partitionBy("rel_id").parquet(path)
         return RecordStore(self.spark, path)
 
     def records_source(self, side: str, rel_ids, folder: str | None = None):

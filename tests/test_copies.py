@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from tableferry.functions.rendering import render_column
 from tableferry.functions.types import column_type
 from tableferry.operators import layout
 from tableferry.plans import copy, derive, partitions, views
@@ -124,6 +125,6 @@ def test_aligned_copy_has_no_shuffle(spark, sf0001):
 def test_doubles_render_without_exponent_and_read_back(spark):
     values = [0.00012345678901234567, -2.5e-7, 1e25, 12345678.25, 1.5, -3.0, 1e7, 0.0, float("inf")]
     df = spark.createDataFrame([(v,) for v in values], "v double")
-    texts = [r[0] for r in df.select(derive.render_value(F.col("v"), column_type("double precision").spark_type)).collect()]
+    texts = [r[0] for r in df.select(render_column("v", column_type("double precision"))).collect()]
     assert [float(t) for t in texts] == values
     assert texts[1:7] == ["-0.00000025", "1" + "0" * 25, "12345678.25", "1.5", "-3", "10000000"]
