@@ -138,8 +138,6 @@ def _leaf_rows(snap: Snapshot, side: str, leaves: dict, columns) -> DataFrame:
     from ..sources.snapshot import decode_records
 
     ids = {r.rel_id: n for n, r in leaves.items()}
-    if not ids:
-        return None
     names = snap.spark.createDataFrame(list(ids.items()), "rel_id bigint, leaf_name string")
     rows = decode_records(snap.records(side, list(ids)), columns, keep=("rel_id",))
     # One short row for each leaf of one table, taken from the catalog.

@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 
 from .. import session
 from ..functions.records import join_record, split_fields
+from ..functions.rendering import render_value
 from .large_files import read_records
 
 
 def field_text(df: DataFrame, col: str):
-    """A column's value as export text: integers plain, others by Spark's cast."""
-    return F.col(f"`{col}`").cast("string")
+    """A column's value in the database's own text form."""
+    return render_value(F.col(f"`{col}`"), df.schema[col].dataType.simpleString())
 
 
 def export_csv(df: DataFrame, path: str) -> None:

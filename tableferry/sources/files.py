@@ -195,17 +195,17 @@ def import_csv_streams(spark: SparkSession, folder: str, prefix: str = "file:///
 def unescape_text_field(v: Column) -> Column:
     """TEXT-format field: ``\\N`` is NULL; ``\\n``, ``\\r``, ``\\t``, ``\\\\`` become LF, CR, TAB, backslash.
 
-    Escaped backslashes are set aside first so ``\\\\n`` stays a backslash and
-    an ``n``; any other escaped character stands for itself.
+    Escapes are read from left to right, so ``\\\\n`` is a backslash and an
+    ``n``; any other escaped character stands for itself.
     """
-    hold = "\u0001"
-    s = F.replace(v, F.lit("\\\\"), F.lit(hold))
-    s = F.replace(s, F.lit("\\n"), F.lit("\n"))
-    s = F.replace(s, F.lit("\\r"), F.lit("\r"))
-    s = F.replace(s, F.lit("\\t"), F.lit("\t"))
-    s = F.regexp_replace(s, r"\\(.)", "$1")
-    s = F.replace(s, F.lit(hold), F.lit("\\"))
-    return F.when(v == "\\N", F.lit(None).cast("string")).otherwise(s)
+    def plain(part: Column) -> Column:
+        escaped = F.substring(part, 2, 1)
+        control = F.when(escaped == "n", "\n").when(escaped == "r", "\r").when(escaped == "t", "\t").otherwise(escaped)
+        return F.when(F.startswith(part, F.lit("\\")) & (F.length(part) > 1), control).otherwise(part)
+
+    parts = F.regexp_extract_all(v, F.lit(r"(?s)(\\.|[^\\]+|\\)"), 1)
+    text = F.when(F.contains(v, F.lit("\\")), F.array_join(F.transform(parts, plain), "")).otherwise(v)
+    return F.when(v == "\\N", F.lit(None).cast("string")).otherwise(text)
 
 
 USAGE_TEXT_COLUMNS = [("id", "bigint"), ("acct_id", "bigint"), ("amount", "numeric(12,2)"), ("note", "text")]
@@ -431,7 +431,9 @@ def transcode_latin1(spark: SparkSession, folder: str, prefixes=USAGE_TEXT_PREFI
     files = latest_versions(under(Snapshot(spark, folder).table("landed_files"), list(prefixes)))
     lines = transcode_lines(files, encoding)
     out = root or session.job_folder(spark, "transcode_latin1")
-    (lines.withColumn("file", F.regexp_replace(F.col("path"), "[^A-Za-z0-9._-]", "_"))
+    # The hash keeps paths apart that differ only in replaced characters.
+    name = F.concat(F.regexp_replace("path", "[^A-Za-z0-9._-]", "_"), F.lit("-"), F.lower(F.hex(F.xxhash64("path"))))
+    (lines.withColumn("file", name)
      .repartition("file").sortWithinPartitions("file", "line_no")
      .select("file", "line").write.partitionBy("file").text(f"{out}/utf8"))
     return lines
