@@ -216,9 +216,9 @@ def copy_aligned(spark: SparkSession, folder: str, table=("billing", "public", "
         F.coalesce("dst_rows", F.lit(0)).cast("bigint").alias("dst_rows"))
 
 
-def cluster_by(df: DataFrame, keys: list[str], partitions: int | None = None) -> DataFrame:
+def cluster_by(df: DataFrame, keys: list[str | Column], partitions: int | None = None) -> DataFrame:
     """Order rows by ``keys`` (ascending, NULLs last) across and within output partitions."""
-    order = [F.col(k).asc_nulls_last() for k in keys]
+    order = [(F.col(k) if isinstance(k, str) else k).asc_nulls_last() for k in keys]
     n = partitions or df.sparkSession.conf.get("spark.sql.shuffle.partitions")
     return df.repartitionByRange(int(n), *order).sortWithinPartitions(*order)
 

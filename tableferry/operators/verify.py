@@ -132,16 +132,20 @@ def segment_skew(spark: SparkSession, folder: str, shards: int = 8) -> DataFrame
                       min_rows.alias("min_rows"), (F.col("max_n") / (F.col("rows") / F.lit(shards))).alias("skew"))
 
 
+def _leaf_digests(snap: Snapshot, side: str, leaves: dict, columns, key: str) -> DataFrame:
+    """``(leaf_name, key, row)`` of named leaves on one side, ``row`` being a digest of all values.
 
-def _leaf_rows(snap: Snapshot, side: str, leaves: dict, columns) -> DataFrame:
-    """Decoded rows of named leaves on one side, tagged with ``leaf_name``."""
+    Rows become digests where they are read, so removing retried lines moves
+    keys and digests only.
+    """
     from ..sources.snapshot import decode_records
 
     ids = {r.rel_id: n for n, r in leaves.items()}
     names = snap.spark.createDataFrame(list(ids.items()), "rel_id bigint, leaf_name string")
-    rows = decode_records(snap.records(side, list(ids)), columns, keep=("rel_id",))
+    rows = decode_records(snap.raw_records(side, list(ids)).withColumnsRenamed({k: f"_{k}" for k in RECORD_KEY}), columns, keep=[f"_{k}" for k in RECORD_KEY])
+    lines = rows.select(*[f"_{k}" for k in RECORD_KEY], key, F.md5(row_text(*[F.col(f"`{c.name}`") for c in columns])).alias("row")).distinct()
     # One short row for each leaf of one table, taken from the catalog.
-    return rows.join(F.broadcast(names), "rel_id").drop("rel_id")
+    return lines.join(F.broadcast(names), lines["_rel_id"] == names["rel_id"]).select("leaf_name", key, "row")
 
 
 def keyed_diff(src: DataFrame, dst: DataFrame, keys: list[str], value_cols: list[str]) -> DataFrame:
@@ -177,9 +181,9 @@ def diff_rows_keyed(spark: SparkSession, folder: str, table=("billing", "public"
     src_leaves, dst_leaves = leaf_pairs(snap, table)
     root = snap.source.by_name(*table)
     cols = snap.source.exported_columns(root.rel_id)
-    src = _leaf_rows(snap, "source", src_leaves, cols)
-    dst = _leaf_rows(snap, "dest", dst_leaves, cols)
-    out = keyed_diff(src, dst, ["leaf_name", key], [c.name for c in cols])
+    src = _leaf_digests(snap, "source", src_leaves, cols, key)
+    dst = _leaf_digests(snap, "dest", dst_leaves, cols, key)
+    out = keyed_diff(src, dst, ["leaf_name", key], ["row"])
     return out.select("leaf_name", F.col(key).cast("bigint").alias(key), "kind")
 
 
