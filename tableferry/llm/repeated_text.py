@@ -1,8 +1,9 @@
 """Removing long strings that occur earlier in the corpus.
 
-All suffixes are sorted by a radix sort from the most significant digit, no
-deeper than the length that counts as a repeat.  Each pass deals them out by a
-longer leading digit.  Suffixes alone in their group are unique and leave;
+Suffixes are grouped in passes, no deeper than the length that counts as a
+repeat.  A pass looks at a longer part of their beginning than the one before
+and deals them out by the smallest hash of any string of fixed length in it, so
+that neighbouring suffixes mostly stay together.  Suffixes alone in their group are unique and leave;
 whole runs of suffixes with equal contents are decided at once; only groups
 with different contents go on to the next pass.  In the last pass the digit is
 the full length, and equal groups are exactly the repeated strings.
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from tableferry.llm.byte_runs import runs
 from tableferry.llm.textscan import firsts, mix, text_slices
 from tableferry.llm.workspace import written
+from tableferry.operators.ordering import with_positions
 
 DEPTH = 100
 #: Leading digits of the passes, in bytes; the last is the whole depth.
@@ -149,6 +151,15 @@ def settle(texts: DataFrame, decided: DataFrame) -> DataFrame:
     return texts.select("doc", "text", "spans").join(decided, "doc", "left").mapInArrow(merge, SETTLED)
 
 
+def numbered(texts: DataFrame) -> DataFrame:
+    """Different texts that share an id become documents of their own, in the order of id and text.
+
+    Adds ``id``, the id given, and ``rows``, how many rows hold that id and text.
+    """
+    counted = texts.groupBy("doc", "text").agg(F.count("*").alias("rows"))
+    return with_positions(counted, ["doc", "text"]).withColumnsRenamed({"doc": "id", "pos": "doc"})
+
+
 def find_repeats(docs: DataFrame, depth: int = DEPTH, digits: tuple[int, ...] = DIGITS) -> DataFrame:
     """(doc_id, spans, n_bytes, n_removed, kept_sha256) for every document.
 
@@ -157,11 +168,26 @@ def find_repeats(docs: DataFrame, depth: int = DEPTH, digits: tuple[int, ...] =
     the same one, overlapping or not.  Strings never cross documents and are
     judged on the input, not on what is left.  ``kept_sha256`` is that of the
     remaining bytes.  A null text is empty.  A null id comes before all others.
-    Repeated rows with one id are one document, not copies of each other.
+    Repeated rows with one id are one document, not copies of each other; different
+    texts with one id are documents of their own, in the order of the texts.
     """
     if digits[-1] != depth:
         raise ValueError("the last digit is the whole depth")
-    texts = docs.select(F.coalesce(F.col("doc_id").cast("bigint"), F.lit(NO_ID)).alias("doc"), F.coalesce("text", F.lit("")).alias("text"), F.lit(None).cast(SPANS).alias("spans"), F.lit(None).cast(SPANS).alias("deeper"))
+    texts = docs.select(F.coalesce(F.col("doc_id").cast("bigint"), F.lit(NO_ID)).alias("doc"), F.coalesce("text", F.lit("")).alias("text"))
+    content = F.xxhash64("text")
+    if not texts.groupBy("doc").agg((F.min(content) != F.max(content)).alias("unlike")).where("unlike").isEmpty():
+        own = written(numbered(texts), "numbered-texts")
+        found = repeats_by_document(own.select("doc", "text"), depth, digits)
+        rows = own.select("doc", "id", F.explode(F.array_repeat(F.lit(0), F.col("rows").cast("int"))))
+        found = found.join(rows, "doc").drop("doc", "col").withColumnRenamed("id", "doc")
+    else:
+        found = repeats_by_document(texts, depth, digits)
+    return found.select(F.when(F.col("doc") != NO_ID, F.col("doc")).alias("doc_id"), "spans", "n_bytes", "n_removed", "kept_sha256")
+
+
+def repeats_by_document(texts: DataFrame, depth: int, digits: tuple[int, ...]) -> DataFrame:
+    """The passes over (doc, text), where a ``doc`` has one text."""
+    texts = texts.select("doc", "text", F.lit(None).cast(SPANS).alias("spans"), F.lit(None).cast(SPANS).alias("deeper"))
     done = []
     for digit in digits:
         settled = written(settle(texts, written(decide(deal(texts, digit, depth), depth), "repeats")), "settled-texts")
@@ -170,7 +196,7 @@ def find_repeats(docs: DataFrame, depth: int = DEPTH, digits: tuple[int, ...] =
     found = done[0]
     for more in done[1:]:
         found = found.union(more)
-    return found.select(F.when(F.col("doc") != NO_ID, F.col("doc")).alias("doc_id"), "spans", "n_bytes", "n_removed", "kept_sha256")
+    return found
 
 
 def cut(text: str | None, spans: list) -> bytes:

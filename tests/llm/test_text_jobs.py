@@ -104,6 +104,15 @@ def test_repeated_row_is_one_document(spark):
     assert sorted((r["doc_id"] or 0, r["n_removed"]) for r in rows) == [(0, 0), (1, 0), (1, 0)]
 
 
+def test_different_texts_with_one_id_are_documents_of_their_own(spark):
+    shared = " ".join(map(str, range(60)))
+    texts = ["a" + shared, "b" * 3, "b" + shared + "longer", "c" + shared]
+    docs = spark.createDataFrame([(1, texts[2]), (1, texts[0]), (1, texts[2]), (None, texts[1]), (5, texts[3])], "doc_id bigint, text string")
+    expected = without_repeats(dict(enumerate(texts)), 100)
+    rows = repeated_text.find_repeats(docs).collect()
+    assert sorted((r["doc_id"] or 0, r["kept_sha256"]) for r in rows) == sorted([(1, expected[0]), (1, expected[2]), (1, expected[2]), (0, expected[1]), (5, expected[3])])
+
+
 @pytest.mark.parametrize("width", [2, 5])
 def test_near_duplicates_match_all_pairs(docs, empty, texts, width):
     sets = {}
