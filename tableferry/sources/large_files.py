@@ -14,7 +14,6 @@ entered in the middle; each is one block.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -34,21 +33,12 @@ def block_size(spark: SparkSession, paths) -> int:
     return int(min(LARGEST_BLOCK, max(SMALLEST_BLOCK, total // (2 * spark.sparkContext.defaultParallelism))))
 
 
-@contextmanager
-def blocks_of(spark: SparkSession, size: int) -> Iterator[None]:
+def blocks_of(spark: SparkSession, size: int):
     """Let Spark cut files into blocks of ``size``, whatever its number of cores, so that two passes see the same blocks.
 
     Small files still share a task.
     """
-    settings = {"spark.sql.files.maxPartitionBytes": size, "spark.sql.files.openCostInBytes": size // 16, "spark.sql.files.minPartitionNum": 1}
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+    return session.settings(spark, {"spark.sql.files.maxPartitionBytes": size, "spark.sql.files.openCostInBytes": size // 16, "spark.sql.files.minPartitionNum": 1})
 
 
 def block_lines(spark: SparkSession, paths, skip_damaged: bool = False) -> DataFrame:
@@ -177,5 +167,6 @@ def load_large_file(spark: SparkSession, path: str, columns: list[tuple[str, str
     values, fits = typed([fields[f"f{i}"] for i in range(1, len(columns) + 1)], columns)
     parsed = records.select("record_no", "start_line", "record", *values, ((count == len(columns)) & fits).alias("accepted"))
     rejected = F.when(~F.col("accepted"), F.col("record"))
-    parsed.withColumn("record", rejected).write.partitionBy("accepted").parquet(f"{root}/records")
+    with session.small_reads(spark):
+        parsed.withColumn("record", rejected).write.partitionBy("accepted").parquet(f"{root}/records")
     return spark.read.schema(parsed.schema).parquet(f"{root}/records").where("accepted").select("record_no", "start_line", *[name for name, _ in columns])
