@@ -12,7 +12,7 @@ from tableferry.functions.types import column_type
 from tableferry.operators import layout
 from tableferry.plans import copy, derive, partitions, views
 from tableferry.plans.warehouse import Warehouse
-from tableferry.sources import files
+from tableferry.sources import files, snapshot
 from tableferry.sources.snapshot import Attribute, Snapshot, decode_records
 
 
@@ -115,6 +115,16 @@ def test_values_that_do_not_convert_fail_the_write(spark):
         decode_records(records, columns, strict=True).collect()
 
 
+def test_stored_records_are_dealt_evenly(spark, scratch, monkeypatch):
+    monkeypatch.setattr(snapshot, "ROWS_PER_TASK", 1000)
+    lines = spark.range(20_000).selectExpr("if(id < 19000, 1L, 2 + id % 5) AS rel_id", "CAST(id % 2 AS int) AS seg_id", "id AS line_no", "concat('r', id) AS rec")
+    lines.union(lines.where("line_no < 300")).write.parquet(f"{scratch}/src_records.parquet")
+    store = Snapshot(spark, scratch).materialize("source", range(1, 7), scratch)
+    assert sorted(map(tuple, store.all().select(lines.columns).collect())) == sorted(map(tuple, lines.collect()))
+    files = [r["count"] for r in store.all().groupBy("_metadata.file_path").count().collect()]
+    assert max(files) <= 1200 and len(files) <= 21 + 6
+
+
 def test_aligned_copy_has_no_shuffle(spark, sf0001):
     snap = Snapshot(spark, sf0001)
     rel = snap.source.by_name("billing", "public", "t_ints_c")
