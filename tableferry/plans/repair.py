@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from .. import session
 from ..functions.checksum import md5_lanes
 from ..operators.conform import count_unfit_rows
-from ..sources.snapshot import RECORD_KEY, Relation, Snapshot
+from ..sources.snapshot import RECORD_KEY, Relation, Snapshot, deal_by_table
 from .copy import new_run_id, open_warehouse
 from .ledger import append_lines
 from .warehouse import Warehouse
@@ -39,11 +39,21 @@ def in_parts(records: DataFrame) -> DataFrame:
     return records.select(*RECORD_KEY, "rec", part_of(F.col("rec")).alias("part"))
 
 
-def part_figures(lines: DataFrame) -> DataFrame:
-    """Rows and digest sums of each part that holds rows; repeated lines count once and texts are not moved."""
-    lanes = [lane.alias(f"lane{k}") for k, lane in enumerate(md5_lanes(F.col("rec")))]
-    sums = [F.sum(F.col(f"lane{k}").cast("decimal(20,0)")) for k in range(4)]
-    once = lines.select(*RECORD_KEY, "part", *lanes).distinct()
+def text_digest() -> list[Column]:
+    """The text's MD5 digest as two bigints, ``high`` and ``low``: half the size of its four lanes."""
+    a, b, c, d = md5_lanes(F.col("rec"))
+    return [F.shiftleft(a, 32).bitwiseOR(b).alias("high"), F.shiftleft(c, 32).bitwiseOR(d).alias("low")]
+
+
+def part_figures(lines: DataFrame, repeated: bool = True) -> DataFrame:
+    """Rows and digest sums of each part that holds rows; texts are not moved.
+
+    Repeated lines count once.  Without any (``repeated`` is false), no line is moved at all.
+    """
+    lanes = [lane for half in ("high", "low") for lane in (F.shiftrightunsigned(half, 32), F.col(half).bitwiseAND(F.lit(0xFFFFFFFF)))]
+    sums = [F.sum(lane.cast("decimal(20,0)")) for lane in lanes]
+    once = lines.select(*RECORD_KEY, "part", *text_digest())
+    once = once.distinct() if repeated else once
     return once.groupBy(*PART).agg(F.struct(F.count("*").alias("rows"), *[s.alias(f"sum{k}") for k, s in enumerate(sums)]).alias("figures"))
 
 
@@ -56,8 +66,10 @@ def unlike_parts(source: DataFrame, dest: DataFrame) -> DataFrame:
 
 def text_differences(source: DataFrame, dest: DataFrame) -> DataFrame:
     """Per table: copies of texts that the destination lacks, and copies that it has too many of."""
-    copies = lambda lines, sign: lines.select(*RECORD_KEY, "rec").distinct().select("rel_id", "rec", F.lit(sign).alias("n"))
-    surplus = copies(source, 1).unionAll(copies(dest, -1)).groupBy("rel_id", "rec").agg(F.sum("n").alias("n"))
+    signed = lambda lines, sign: lines.select(*RECORD_KEY, "part", *text_digest(), F.lit(sign).alias("n"))
+    # Equal texts and repeated lines share a part, so their digests are moved once for both steps.
+    copies = signed(source, 1).unionAll(signed(dest, -1)).repartition(*PART).distinct()
+    surplus = copies.groupBy(*PART, "high", "low").agg(F.sum("n").alias("n"))
     return surplus.groupBy("rel_id").agg(F.sum(F.greatest("n", F.lit(0))).alias("inserted"), F.sum(F.greatest(-F.col("n"), F.lit(0))).alias("deleted"))
 
 
@@ -79,10 +91,10 @@ class RepairedTables:
     def stored(self) -> DataFrame:
         return self.snap.spark.read.schema("seg_id int, line_no bigint, rec string, part int, run_id bigint, rel_id bigint").parquet(self.records_path)
 
-    def store(self, run_id: int, lines: DataFrame) -> DataFrame:
-        """Write the records of replacing parts and return them as read back; they do not count yet."""
-        rows = lines.select(*RECORD_KEY, "rec", "part").distinct().withColumn("run_id", F.lit(run_id))
-        rows.hint("rebalance", F.col("rel_id")).write.mode("append").partitionBy("run_id", "rel_id").parquet(self.records_path)
+    def store(self, run_id: int, lines: DataFrame, rows: dict[int, int]) -> DataFrame:
+        """Write the records of replacing parts, ``rows`` of each table, and return them as read back; they do not count yet."""
+        dealt = deal_by_table(lines.select(*RECORD_KEY, "rec", "part"), rows, ["seg_id", "line_no"]).distinct().drop("_task")
+        dealt.withColumn("run_id", F.lit(run_id)).write.mode("append").partitionBy("run_id", "rel_id").parquet(self.records_path)
         return self.stored().where(F.col("run_id") == run_id)
 
     def publish(self, run_id: int, parts: DataFrame) -> None:
@@ -110,10 +122,11 @@ def repair_tables(snap: Snapshot, wh: Warehouse, pairs: list[tuple[Relation, Rel
     of_unlike = lambda lines: lines.join(unlike.select(*PART), PART, "left_semi")
     changes = {r["rel_id"]: (r["inserted"], r["deleted"]) for r in text_differences(of_unlike(source), of_unlike(dest)).collect()}
     if changes:
-        stored = held.store(run_id, of_unlike(source))
+        rows = unlike.groupBy("rel_id").agg(F.coalesce(F.sum("figures.rows"), F.lit(0)).alias("rows"))
+        stored = held.store(run_id, of_unlike(source), {r["rel_id"]: r["rows"] for r in rows.collect()})
         unfit = count_unfit_rows(stored, {i: columns[i] for i in changes}).where("bad_rows > 0").collect()
         reason |= {r["rel_id"]: f"{r['bad_rows']} rows hold values that do not fit the destination columns" for r in unfit}
-        read_back = part_figures(stored).withColumnRenamed("figures", "stored")
+        read_back = part_figures(stored, repeated=False).withColumnRenamed("figures", "stored")
         wrong = unlike.join(read_back, PART, "full_outer").where(~F.col("figures").eqNullSafe(F.col("stored")))
         reason |= {r["rel_id"]: "records read back differ from the source" for r in wrong.select("rel_id").distinct().collect()}
         held.publish(run_id, unlike.where(~F.col("rel_id").isin(list(reason))) if reason else unlike)

@@ -51,6 +51,15 @@ def test_unlike_parts_are_few(spark):
     assert repair.unlike_parts(repair.in_parts(lines), repair.in_parts(other.union(other.limit(9)))).count() <= 2
 
 
+def test_differences_are_counted_after_one_move(spark):
+    columns = "rel_id bigint, seg_id int, line_no bigint, rec string"
+    source = [(1, 0, k, t) for k, t in enumerate(["a", "a", "b", None, ""])]
+    dest = [(1, 0, k, t) for k, t in enumerate(["a", "c", "c", None])]
+    found = repair.text_differences(*(repair.in_parts(spark.createDataFrame(side + side[:2], columns)) for side in (source, dest)))
+    assert [tuple(r) for r in found.collect()] == [(1, 3, 2)]
+    assert found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1].count("Exchange hashpartitioning") == 2
+
+
 def test_statistics_follow_changed_leaves(spark, sf0001, scratch):
     stats = {r["att_name"]: r for r in leaf_statistics.refresh_stored_statistics(spark, sf0001, root=scratch).collect()}
     table = Warehouse(spark, scratch).read(("billing", "public", "usage")).collect()
