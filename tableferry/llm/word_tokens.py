@@ -10,13 +10,16 @@ from __future__ import annotations
 import json
 import os
 import re
-from itertools import chain
+from itertools import chain, islice, pairwise
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-CACHED_WORDS = 1_500_000
-#: Texts split into words at a time; their words take many times the texts' memory.
-TEXTS = 128
+CACHED_WORDS = 600_000
+#: Characters of text split into words at a time; their words take many times the texts' memory.
+TEXT_CHARS = 1 << 22
+WORDS_TOGETHER = 4096
 #: ASCII punctuation without the apostrophe, which starts contractions.
 ENDINGS = 10_000
 ENDING = re.compile(r"(.+?)([!-&(-/:-@\[-`{-~]+)", re.S)
@@ -49,66 +52,88 @@ class WordCachedTokenizer:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         if not (self.drops_space or self.joins_space):
             return self._encoded(texts)
-        return list(chain.from_iterable(self._from_words(texts[k : k + TEXTS]) for k in range(0, len(texts), TEXTS)))
+        ends = np.cumsum([len(t) for t in texts]) // TEXT_CHARS
+        blocks = [0, *(np.flatnonzero(np.diff(ends)) + 1).tolist(), len(texts)]
+        return list(chain.from_iterable(self._from_words(texts[a:b]) for a, b in pairwise(blocks)))
 
     def _from_words(self, texts: list[str]) -> list[bytes]:
-        special = [any(mark in text for mark in self.whole) for text in texts]
-        words = [None if s else self._words(text) for text, s in zip(texts, special, strict=True)]
-        missing = [w for w in set(chain.from_iterable(w for w in words if w)) if w not in self.cache]
-        self._learn(missing)
-        get = self.cache.__getitem__
-        found = [b"".join(map(get, w)) if w is not None else None for w in words]
-        whole = iter(self._encoded([t for t, w in zip(texts, words, strict=True) if w is None]))
-        skip = len(self._newline()) if self.joins_space else 0
-        found = [next(whole) if x is None else x[skip:] for x in found]
-        if len(self.cache) > self.cached_words:
-            # Common words came first; rare ones are not worth their place.
-            for word in missing:
-                self.cache.pop(word, None)
-        return found
+        """Look each distinct word up once, then string its ids together wherever it stands."""
+        spaced = [None if any(mark in text for mark in self.whole) else self._spaced(text) for text in texts]
+        plain = pa.array([text for text in spaced if text is not None], pa.large_string())
+        whole = iter(self._encoded([t for t, s in zip(texts, spaced, strict=True) if s is None]))
+        if not len(plain):
+            return list(whole)
+        words = pc.ascii_split_whitespace(plain) if self.drops_space else pc.split_pattern(plain, " ")
+        distinct = words.flatten().dictionary_encode()
+        ids = pa.array(self._ids_of_words(distinct.dictionary.to_pylist()), pa.large_binary()).take(distinct.indices)
+        _, offsets, data = ids.buffers()
+        ends = np.frombuffer(offsets, np.int64)[words.offsets.to_numpy()].tolist() if len(ids) else [0] * (len(plain) + 1)
+        held, skip = memoryview(data or b""), len(self._newline()) if self.joins_space else 0
+        found = (bytes(held[start + skip : end]) for start, end in pairwise(ends))
+        return [next(whole) if s is None else next(found) for s in spaced]
+
+    def _ids_of_words(self, words: list[str]) -> list[bytes]:
+        found = list(map(self.cache.get, words))
+        missing = [word for word, ids in zip(words, found, strict=True) if ids is None]
+        learned = self._learn(missing)
+        # Common words come first; later ones are not worth their place.
+        self.cache.update(islice(learned.items(), max(0, self.cached_words - len(self.cache))))
+        return [learned[word] if ids is None else ids for word, ids in zip(words, found, strict=True)]
 
     def _newline(self) -> bytes:
         if "newline" not in self.parts:
             self.parts["newline"] = self._encoded(["\n"])[0]
         return self.parts["newline"]
 
-    def _words(self, text: str) -> list | None:
-        """Cache keys of a text; None where white space comes in runs, whose ids depend on what follows."""
+    def _spaced(self, text: str) -> str | None:
+        """The text with a space before each word; None where white space comes in runs, whose ids depend on what follows."""
         if self.drops_space:
-            return text.encode().split()
+            return text
         if UNEVEN_SPACE.search(text) or text[:1].isspace():
             return None
         # A word after a line break has no space of its own: its key keeps the break.
-        return ("\n" + text.replace("\n", " \n")).split(" ")
+        return "\n" + text.replace("\n", " \n")
 
     def _encoded(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self.model.encode_batch_fast(texts, add_special_tokens=False)] if texts else []
 
-    def _learn(self, words: list) -> None:
+    def _encoded_words(self, words: list[str]) -> list[bytes]:
+        """The ids of each word by itself; one call for many words costs half as much as one for each."""
+        found = []
+        for k in range(0, len(words), WORDS_TOGETHER):
+            some = words[k : k + WORDS_TOGETHER]
+            encoded = self.model.encode_batch([some], is_pretokenized=True, add_special_tokens=False)[0]
+            ends = 4 * np.searchsorted(np.array(encoded.word_ids, np.int64), np.arange(len(some) + 1))
+            ids = np.array(encoded.ids, "<u4").tobytes()
+            found += [ids[start:end] for start, end in pairwise(ends.tolist())]
+        return found
+
+    def _learn(self, words: list[str]) -> dict[str, bytes]:
         """Split closing punctuation off plain words, as the tokenizer does, and encode each new part once."""
         split, new = {}, {}
         for word in words:
-            text = word.decode() if self.drops_space else word if word[:1] == "\n" else " " + word
-            m = ENDING.fullmatch(text)
+            text = word if self.drops_space or word[:1] == "\n" else " " + word
+            m = None if text[-1:].isalnum() else ENDING.fullmatch(text)
             # In lower case, some capitals end in a mark that belongs to the punctuation after them.
             parts = (m[1], m[2]) if m and m[1].lstrip(" \n").isalpha() and m[1].lower()[-1].isalpha() else (text,)
             if self.drops_space and parts[0].isascii():
                 parts = (parts[0].lower(), *parts[1:])
             split[word] = parts
-            new.update((p, None) for p in parts if p not in new)
+            for part in parts:
+                new[part] = None
         for part in new:
             new[part] = self.parts.get(part) or self.cache.get(self._key(part))
         unknown = [part for part, ids in new.items() if ids is None]
-        for part, ids in zip(unknown, self._encoded(unknown), strict=True):
+        for part, ids in zip(unknown, self._encoded_words(unknown), strict=True):
             new[part] = ids
             if not part[-1:].isalnum() and len(self.parts) < ENDINGS:
                 self.parts[part] = ids
-        self.cache.update((word, b"".join([new[p] for p in parts])) for word, parts in split.items())
+        return {word: new[parts[0]] if len(parts) == 1 else new[parts[0]] + new[parts[1]] for word, parts in split.items()}
 
-    def _key(self, part: str) -> str | bytes | None:
+    def _key(self, part: str) -> str | None:
         """Under which word a part's ids may be cached already."""
         if self.drops_space:
-            return part.encode()
+            return part
         return part[1:] if part[:1] == " " else part if part[:1] == "\n" else None
 
 

@@ -255,6 +255,16 @@ def test_ids_of_odd_words(name):
     assert [np.frombuffer(x, "<u4").tolist() for x in WordCachedTokenizer(path).ids(texts)] == [plain.encode(t, add_special_tokens=False).ids for t in texts]
 
 
+def test_a_full_word_cache_keeps_the_first_words():
+    from tableferry.llm.word_tokens import WordCachedTokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    small, large = WordCachedTokenizer(path, cached_words=2), WordCachedTokenizer(path)
+    texts = ["one two three, four", "four three, two one\nfive"]
+    assert small.ids(texts) == large.ids(texts) == small.ids(texts)
+    assert list(small.cache) == ["\none", "two"]
+
+
 def test_packing_loses_and_pads_nothing(docs, empty, plain_ids):
     want, path = plain_ids("byte_bpe_50k.json"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     documents, sequences = {}, {}
