@@ -13,7 +13,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 1 << 22
+#: Text scanned at a time: a scan holds dozens of times as much in arrays.
+SLICE_BYTES = 1 << 20
 SEGMENT_BYTES = 1 << 20
 SPACES = b" \t\n\r\x0b\x0c"
 

@@ -105,7 +105,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
         shard = TaskContext.get().partitionId()
         name, writer, ids, tokens = f"tokens-{shard:06d}-{uuid.uuid4().hex}.zst", None, [], 0
         for batch in batches:
-            for rows, _, _ in text_slices(batch):
+            for rows, _, _ in text_slices(batch, limit=1 << 22):
                 if writer is None:
                     store.create_dir(root, recursive=True)
                     writer = FrameWriter(store.open_output_stream(f"{root}/{name}", compression=None))
