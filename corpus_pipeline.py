@@ -19,7 +19,7 @@ LEAST_QUALITY = 0.3
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Learn quality from the folder's labels and drop documents that score below 0.3."""
-    workspace.ship_code(spark)
+    workspace.ready_workers(spark)
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", F.col("quality").alias("label"))
     scored = quality_model.score_documents(docs, quality_model.train(docs, labels), column="found_quality")
     return scored.where(F.col("found_quality") >= LEAST_QUALITY).drop("found_quality")
@@ -27,13 +27,13 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one of all documents whose runs of five words are at least 80% the same."""
-    workspace.ship_code(spark)
+    workspace.ready_workers(spark)
     return near_duplicates.drop_near_duplicates(docs, width=5, percent=80)
 
 
 def generalise_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace personal data, and words that disclose it, by their kind."""
-    workspace.ship_code(spark)
+    workspace.ready_workers(spark)
     return personal_data.redact(docs).withColumn("n_chars", F.coalesce(F.char_length("text").cast("bigint"), F.col("n_chars"))).select(docs.columns)
 
 
@@ -44,7 +44,7 @@ def mix_by_source(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Pack the mix into sequences of 2,048 tokens."""
-    workspace.ship_code(spark)
+    workspace.ready_workers(spark)
     return packing.pack_documents(docs, jobs.tokenizer_file("byte_bpe_50k.json"), jobs.END_ID, capacity=2048)
 
 

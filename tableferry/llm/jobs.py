@@ -19,7 +19,7 @@ END_ID = 1
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
-    workspace.ship_code(spark)
+    workspace.ready_workers(spark)
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 
@@ -66,7 +66,7 @@ def score_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest vectors to every fiftieth one."""
-    workspace.ship_code(spark)
+    workspace.ready_workers(spark)
     vectors = spark.read.parquet(f"{folder}/embeddings.parquet").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
     return vector_search.nearest_neighbours(vectors, vectors.where(F.col("id") % 50 == 0), count=5)
 
@@ -107,7 +107,7 @@ def remove_repeated_text(spark: SparkSession, folder: str) -> DataFrame:
 
 def cluster_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Group all vectors of 64 components into eight clusters by ten rounds of Lloyd's algorithm on integers."""
-    workspace.ship_code(spark)
+    workspace.ready_workers(spark)
     vectors = spark.read.parquet(f"{folder}/embeddings.parquet").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
     groups = vector_clusters.cluster_vectors(vectors, width=64, clusters=8, rounds=10, seed="3")
     digest = F.sha2(F.array_join("centroid", ",").cast("binary"), 256)
@@ -124,7 +124,7 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 
 def summarise_word_runs(docs: DataFrame) -> DataFrame:
     """Count each document's periodic runs of words, describe the longest, and digest all of them and what is left without repeats."""
-    workspace.ship_code(docs.sparkSession)
+    workspace.ready_workers(docs.sparkSession)
     found = word_runs.find_word_runs(docs)
     # Greatest length first, then the smallest start and period.
     longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period"))))

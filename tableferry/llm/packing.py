@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from tableferry.llm.textscan import text_slices
-from tableferry.llm.word_tokens import tokenizer
+from tableferry.llm.word_tokens import TEXT_CHARS, tokenizer
 
 PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, tokens binary"
 #: Cost of n tokens read together: n + QUADRATIC * n * n, for a model about 1,000 wide.
@@ -79,7 +79,9 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, capacity:
         sequence = TaskContext.get().partitionId() << 33
         for batch in batches:
             for rows, _, _ in text_slices(batch, limit=BLOCK_BYTES):
-                ids = [x + end for x in encoder.ids([t or "" for t in rows.column("text").to_pylist()])]
+                # As Python strings, texts take several times their bytes, so only a part of a block becomes strings at a time.
+                parts = (part.column("text").to_pylist() for part, _, _ in text_slices(rows, limit=TEXT_CHARS))
+                ids = [x + end for texts in parts for x in encoder.ids([t or "" for t in texts])]
                 lengths = np.array([len(x) // 4 for x in ids])
                 doc, start, length, seq, offset = map(np.array, zip(*deal(lengths, capacity, quadratic), strict=True))
                 cut = [ids[d][4 * s : 4 * (s + n)] for d, s, n in zip(doc, start, length, strict=True)]
@@ -87,5 +89,6 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, capacity:
                     [rows.column("doc_id").take(pa.array(doc)), pa.array(start), pa.array(length), pa.array(lengths[doc]), pa.array(seq + sequence), pa.array(offset), pa.array(cut, pa.binary())],
                     names=["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "tokens"])
                 sequence += int(seq.max()) + 1
+            pa.default_memory_pool().release_unused()  # the worker process stays for later tasks
 
     return docs.select(docs["doc_id"].cast("bigint"), docs["text"]).mapInArrow(packed, PIECES)

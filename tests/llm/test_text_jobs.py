@@ -9,10 +9,12 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tableferry.llm import language_model, mixing, near_duplicates, packing, personal_data, quality_model, quality_rules, repeated_text, token_files
+from tableferry import session
+from tableferry.llm import language_model, mixing, near_duplicates, packing, personal_data, quality_model, quality_rules, repeated_text, token_files, workspace
 
 WORD = re.compile("[^ \t-\r]+")
 SCHEMA = "doc_id bigint, text string, source string, score double, key string, spans string"
@@ -279,3 +281,17 @@ def test_packing_loses_and_pads_nothing(docs, empty, plain_ids):
             end += length
         assert end <= 64 and end & (end - 1) == 0
     assert packing.pack_documents(empty, path, 1).count() == 0
+
+
+def test_long_texts_reach_workers_a_few_at_a_time(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"size": [batch.nbytes]})
+
+    workspace.ready_workers(spark)
+    texts = spark.range(0, 40, 1, 1).select(F.repeat(F.lit("x"), 1 << 20).alias("text"))
+    found = [r["size"] for r in texts.mapInArrow(sizes, "size bigint").collect()]
+    assert sum(found) >= 40 << 20 and max(found) <= 18 << 20
+    with session.settings(spark, {workspace.BATCH_SETTING: "4m"}):
+        workspace.ready_workers(spark)
+        assert spark.conf.get(workspace.BATCH_SETTING) == "4m"
