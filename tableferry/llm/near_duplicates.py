@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableferry.llm.components import connected_components
+from tableferry.llm.key_filter import column_test, key_filter
 from tableferry.llm.shingles import band_keys, fingerprints, shingle_sets, sketch_bits, sketches
 from tableferry.llm.textscan import text_slices
 from tableferry.llm.workspace import written
@@ -48,16 +49,21 @@ def sketch_documents(docs: DataFrame, width: int) -> DataFrame:
 
 
 def shingles_of(docs: DataFrame, ids: DataFrame, width: int) -> DataFrame:
-    """(id, shingles) of the documents listed in ``ids``."""
+    """(id, shingles) of the documents listed in ``ids``, and perhaps of a few others.
+
+    Texts stay where they are: a filter tells which of them are listed, and only
+    shingles are moved.
+    """
+    listed = key_filter(ids.select(F.xxhash64("id").alias("key")))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, data, offsets in text_slices(batch):
+            for rows, data, offsets in text_slices(batch.filter(pa.array(listed(batch.column("key").to_numpy())))):
                 sets = [s.view(np.int64) for s in shingle_sets(data, offsets, width)]
                 lists = pa.ListArray.from_arrays(np.cumsum([0, *map(len, sets)]).astype(np.int32), np.concatenate(sets))
                 yield pa.RecordBatch.from_arrays([rows.column("id"), lists], names=["id", "shingles"])
 
-    texts = docs.select(docs["doc_id"].cast("bigint").alias("id"), "text").join(ids, "id", "left_semi")
+    texts = docs.select(docs["doc_id"].cast("bigint").alias("id"), "text").where("id is not null").withColumn("key", F.xxhash64("id"))
     return texts.mapInArrow(scan, "id bigint, shingles array<bigint>").dropDuplicates(["id"])
 
 
@@ -114,7 +120,7 @@ def group_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
     in_bands = classes.select("id", F.explode("bands").alias("key"))
     centres = in_bands.groupBy("key").agg(F.min("id").alias("centre"), F.count("*").alias("n")).where("n > 1").drop("n")
     buckets = written(in_bands.join(centres, "key"), "buckets")
-    sets = written(shingles_of(docs, buckets.select("id").distinct(), width), "shingle-sets")
+    sets = written(shingles_of(docs, buckets.select("id"), width), "shingle-sets")
     stars = buckets.where("id != centre").select(F.col("centre").alias("a"), F.col("id").alias("b")).distinct()
     links = written(confirmed(stars, sets, percent), "near-links")
     components = written(connected_components(links), "components")
@@ -133,14 +139,17 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
 
     Of rows that repeat an id, one stays.  A document without an id is compared
     like any other, under a number made from its text that is larger than usual
-    ids; so of equal texts, one with an id is kept.
+    ids; so of equal texts, one with an id is kept.  Documents that certainly stay
+    are not moved.
     """
     made = F.shiftrightunsigned(F.xxhash64(F.coalesce("text", F.lit(""))), 2) + F.lit(1 << 62)
     keyed = docs.withColumn("near_key", F.coalesce(F.col("doc_id").cast("bigint"), made))
     groups = group_near_duplicates(keyed.select(F.col("near_key").alias("doc_id"), "text"), width, percent)
-    kept = written(groups.where("doc_id = component_id").groupBy(F.col("doc_id").alias("near_key")).agg(F.count("*").alias("n")), "kept-documents")
-    once = keyed.join(kept.where("n = 1"), "near_key", "left_semi")
+    kept = written(groups.groupBy(F.col("doc_id").alias("near_key")).agg(F.count_if(F.expr("doc_id = component_id")).alias("n")), "kept-documents")
+    others = column_test(key_filter(kept.where("n != 1").select(F.xxhash64("near_key").alias("key"))))
+    doubtful = keyed.where(others(F.xxhash64("near_key")))
+    once = keyed.where(~others(F.xxhash64("near_key"))).union(doubtful.join(kept.where("n = 1"), "near_key", "left_semi").select(keyed.columns))
     repeated = kept.where("n > 1")
     if not repeated.isEmpty():
-        once = once.union(keyed.join(repeated, "near_key", "left_semi").dropDuplicates(["near_key"]))
+        once = once.union(doubtful.join(repeated, "near_key", "left_semi").dropDuplicates(["near_key"]).select(keyed.columns))
     return once.select(docs.columns)

@@ -14,11 +14,11 @@ import re
 from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tableferry.llm.key_filter import column_test, key_filter
 from tableferry.llm.textscan import firsts, mix, row_of, summed, text_slices, word_hashes, word_spans
 from tableferry.llm.workspace import written
 
@@ -36,8 +36,6 @@ WORD = re.compile("[A-Za-z\x80-\U0010ffff]+")
 LETTERS = np.array([chr(b).isalpha() or b >= 128 for b in range(256)])
 #: The share of an entity's information that a word may tell.
 DISCLOSED = 0.8
-#: Bits of the filter for documents with disclosing words (16 MB), whatever their number.
-FILTER_BITS = 1 << 27
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -163,20 +161,14 @@ def disclosing_terms(docs: DataFrame, scanned: DataFrame, share: float = DISCLOS
     return pairs.join(disclosing, ["entity", "term"], "left_semi").groupBy("key").agg(F.collect_set("term").alias("terms"))
 
 
-def key_filter(keys: DataFrame) -> Callable[[str], Column]:
-    """A test that holds for every key in the table, and for few others: a bitmap of fixed size with a bit for each key."""
-    bit = F.pmod("key", F.lit(FILTER_BITS))
-    parts = keys.select(F.floor(bit / 64).alias("at"), F.expr(f"shiftleft(1L, CAST(pmod(key, {FILTER_BITS}) % 64 AS INT))").alias("bits")).groupBy("at").agg(F.bit_or("bits").alias("bits")).toPandas()
-    bitmap = np.zeros(FILTER_BITS // 64, np.int64)
-    bitmap[parts["at"].to_numpy(np.int64)] = parts["bits"].to_numpy(np.int64)
-    held = keys.sparkSession.sparkContext.broadcast(bitmap)
+def with_terms(rows: DataFrame, told: DataFrame, key: str) -> DataFrame:
+    """The rows, each with its disclosing words.
 
-    @F.pandas_udf("boolean")
-    def passes(key: pd.Series) -> pd.Series:
-        bit = key.to_numpy() % FILTER_BITS
-        return pd.Series((held.value[bit // 64] >> (bit % 64)) & 1 == 1)
-
-    return passes
+    Even a short list of words is joined by a shuffle.  What filters the rows and
+    what reads the words then run in different tasks; in one, each would hold a
+    Python worker, and these stay for the rest of the session.
+    """
+    return rows.join(told.hint("merge"), key, "left")
 
 
 def spans_with_terms(text: str | None, terms: list[int] | None) -> list[tuple[str, int, int]]:
@@ -199,7 +191,7 @@ def find_personal_data(docs: DataFrame, share: float = DISCLOSED) -> DataFrame:
     """
     scanned = written(scan_entities(docs), "entities")
     told = written(disclosing_terms(docs, scanned, share), "told-terms")
-    listed = key_filter(told)
+    listed = column_test(key_filter(told))
 
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -207,7 +199,7 @@ def find_personal_data(docs: DataFrame, share: float = DISCLOSED) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("key"), pa.array(spans, SPAN_LISTS)], names=["doc_id", "key", "spans"])
 
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), row_key().alias("key"), "text").where(listed("key"))
-    located = texts.join(told, "key", "left").select("doc_id", "key", "text", "terms").mapInArrow(locate, f"doc_id bigint, key bigint, spans {SPANS}")
+    located = with_terms(texts, told, "key").select("doc_id", "key", "text", "terms").mapInArrow(locate, f"doc_id bigint, key bigint, spans {SPANS}")
     return scanned.where(~listed("key")).select("doc_id", "key", "spans").union(located)
 
 
@@ -228,15 +220,21 @@ def redact(docs: DataFrame, share: float = DISCLOSED) -> DataFrame:
     with disclosing words are moved, to meet the list of these words.
     """
     told = written(disclosing_terms(docs, written(scan_entities(docs), "entities"), share), "told-terms")
-    listed = key_filter(told)
+    listed, columns = key_filter(told), docs.columns
+
+    def redacted(batch: pa.RecordBatch, terms: list[list[int] | None]) -> pa.RecordBatch:
+        at = batch.schema.get_field_index("text")
+        texts = [without(text, spans) if (spans := spans_with_terms(text, of)) else text for text, of in zip(batch.column("text").to_pylist(), terms, strict=True)]
+        return batch.set_column(at, "text", pa.array(texts, batch.schema.field(at).type)).select(columns)
+
+    def replace_listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (redacted(batch, batch.column("found_terms").to_pylist()) for batch in batches)
 
-    def replace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def replace_others(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            at, terms = batch.schema.get_field_index("text"), batch.column("found_terms").to_pylist()
-            texts = [without(text, spans) if (spans := spans_with_terms(text, of)) else text for text, of in zip(batch.column("text").to_pylist(), terms, strict=True)]
-            yield batch.set_column(at, "text", pa.array(texts, batch.schema.field(at).type)).drop_columns(["found_terms"])
+            others = batch.filter(pa.array(~listed(batch.column("found_key").to_numpy())))
+            yield redacted(others, [None] * others.num_rows)
 
     keyed, told = docs.withColumn("found_key", row_key()), told.select(F.col("key").alias("found_key"), F.col("terms").alias("found_terms"))
-    moved = keyed.where(listed("found_key")).join(told, "found_key", "left").drop("found_key")
-    others = keyed.where(~listed("found_key")).drop("found_key").withColumn("found_terms", F.lit(None).cast("array<bigint>"))
-    return others.union(moved).mapInArrow(replace, docs.schema)
+    moved = with_terms(keyed.where(column_test(listed)("found_key")), told, "found_key")
+    return keyed.mapInArrow(replace_others, docs.schema).union(moved.mapInArrow(replace_listed, docs.schema))

@@ -152,6 +152,32 @@ def test_links_of_short_texts_are_all_found(spark):
     assert found == {0: 0, 1: 1, 2: 2, 3: 3, 4: 4, 5: 4}
 
 
+def test_only_shingles_of_listed_texts_are_moved(spark, texts):
+    ids = spark.createDataFrame([(3,), (4,), (9000,)], "id bigint")
+    sets = near_duplicates.shingles_of(spark.createDataFrame([*texts.items(), (None, "no id")], "doc_id bigint, text string"), ids, width=2)
+    plan = sets._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" in plan and "Exchange" not in plan[plan.index("MapInArrow") :]
+    assert {r["id"] for r in sets.collect()} == {3, 4}
+
+
+def python_workers(df) -> int:
+    """The most Python functions that one task of the plan runs side by side."""
+    above, most = [], 0
+    for line in df._jdf.queryExecution().executedPlan().toString().splitlines():
+        depth = len(line) - len(line.lstrip(" :+-"))
+        above = [(d, n) for d, n in above if d < depth]
+        n = 0 if "Exchange" in line else (above[-1][1] if above else 0) + ("EvalPython" in line or "MapInArrow" in line)
+        above, most = [*above, (depth, n)], max(most, n)
+    return most
+
+
+def test_a_task_holds_one_python_worker(spark):
+    # Made-up addresses for the test.
+    rows = [(i, "to ann.lee@mail.example.com, quixotry") for i in (1, 2)] + [(i, "now to write and again") for i in range(3, 60)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    assert python_workers(personal_data.redact(docs)) == 1 and python_workers(personal_data.find_personal_data(docs)) == 1
+
+
 def test_personal_data_and_what_discloses_it(spark, empty):
     # Made-up addresses and numbers for the test.
     rows = [(1, "write to ann.lee@mail.example.com quixotry now"), (2, "to ann.lee@mail.example.com, quixotry again"), (3, "host 10.0.0.300 and 10.0.0.3 now"),
@@ -291,7 +317,7 @@ def test_long_texts_reach_workers_a_few_at_a_time(spark):
     workspace.ready_workers(spark)
     texts = spark.range(0, 40, 1, 1).select(F.repeat(F.lit("x"), 1 << 20).alias("text"))
     found = [r["size"] for r in texts.mapInArrow(sizes, "size bigint").collect()]
-    assert sum(found) >= 40 << 20 and max(found) <= 18 << 20
+    assert sum(found) >= 40 << 20 and max(found) <= 6 << 20
     with session.settings(spark, {workspace.BATCH_SETTING: "4m"}):
         workspace.ready_workers(spark)
         assert spark.conf.get(workspace.BATCH_SETTING) == "4m"
